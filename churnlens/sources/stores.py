@@ -31,11 +31,19 @@ class ParquetStore:
         return spark.read.parquet(self.path(table))
 
     def exists(self, spark: SparkSession, table: str) -> bool:
+        """True when the table folder exists (checked on the file system, not by a query)."""
+        path = self.path(table)
         try:
-            spark.read.parquet(self.path(table)).schema
-        except AnalysisException:
-            return False
-        return True
+            jvm = spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            return bool(fs.exists(hadoop_path))
+        except AttributeError:
+            try:
+                spark.read.parquet(path).schema
+            except AnalysisException:
+                return False
+            return True
 
 
 @dataclass(frozen=True)
