@@ -27,8 +27,15 @@ _UNLISTED_DELIVERY = 2**63 - 1
 
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
-    """One line per ``seq_no`` among lines with a non-missing customer ID."""
-    return updates.filter(~is_missing("CustomerID")).dropDuplicates(["seq_no"])
+    """One line per ``seq_no`` among lines with a non-missing customer ID.
+
+    Copies of a change are expected to agree; should they not, the copy from
+    the smallest file name is kept, so the choice never depends on row order.
+    """
+    lines = updates.filter(~is_missing("CustomerID"))
+    rest = [c for c in lines.columns if c not in ("seq_no", "file_name")]
+    first = F.min(F.struct("file_name", *rest)).alias("_c")
+    return lines.groupBy("seq_no").agg(first).select("seq_no", "_c.*").select(*lines.columns)
 
 
 def customer_version_history(updates: DataFrame) -> DataFrame:

@@ -310,7 +310,7 @@ WHERE has_email OR has_phone"""
 # -- change feed -----------------------------------------------------------
 
 VERSIONS_CTE = f"""v AS (
-  SELECT DISTINCT ON (seq_no) * FROM customer_updates WHERE NOT {_missing('CustomerID')} ORDER BY seq_no)"""
+  SELECT DISTINCT ON (seq_no) * FROM customer_updates WHERE NOT {_missing('CustomerID')} ORDER BY seq_no, file_name)"""
 
 VERSION_INTERVALS_SQL = _with(VERSIONS_CTE) + """
 SELECT sha256(CustomerID) AS CustomerID, seq_no, changed_at AS valid_from,
@@ -392,11 +392,14 @@ ACCEPTED_CHANGE_HISTORY_SQL = _with(FILE_CHECKS_CTE, HISTORY_CTE) + "SELECT * FR
 _STATE_RECORD = "Age, " + ", ".join(RECORD) + ", Email, Region"
 
 
+_STATE_TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in _STATE_RECORD.split(", "))
+
+
 def _state(changes: str) -> str:
     return f"""latest AS (
   SELECT DISTINCT ON (CustomerID) CustomerID, seq_no, changed_at, {_STATE_RECORD}
   FROM {changes} WHERE CustomerID <> sha256('Unknown')
-  ORDER BY CustomerID, changed_at DESC, seq_no DESC),
+  ORDER BY CustomerID, changed_at DESC, seq_no DESC, file_name ASC NULLS FIRST, {_STATE_TIES}),
 state AS (
   SELECT * FROM latest
   UNION ALL
@@ -422,7 +425,7 @@ SELECT change_type, COUNT(DISTINCT CustomerID) AS customers FROM typed GROUP BY
 
 MERGED_STATE_REPORTS_SQL = _with(STAGED_CTE, FILE_CHECKS_CTE, HISTORY_CTE, _state("hist")) + _stacked("state")
 
-_ALL_CHANGES = f"""allc AS (SELECT seq_no, changed_at, {_CLEAN_RECORD} FROM customer_updates)"""
+_ALL_CHANGES = f"""allc AS (SELECT seq_no, file_name, changed_at, {_CLEAN_RECORD} FROM customer_updates)"""
 
 STATE_BEFORE_APRIL_SQL = _with(
     STAGED_CTE,
@@ -439,7 +442,8 @@ latest AS (
   SELECT DISTINCT ON (e.month_end, c.CustomerID) e.month_end, c.CustomerID, c.Churn
   FROM ends e JOIN allc c ON timezone('UTC', c.changed_at) < e.cutoff
   WHERE c.CustomerID <> sha256('Unknown')
-  ORDER BY e.month_end, c.CustomerID, c.changed_at DESC, c.seq_no DESC),
+  ORDER BY e.month_end, c.CustomerID, c.changed_at DESC, c.seq_no DESC, c.file_name,
+           """ + ", ".join(f"c.{c} ASC NULLS FIRST" for c in _STATE_RECORD.split(", ")) + """),
 ex AS (SELECT DISTINCT CustomerID, """ + _STATE_RECORD + """ FROM staged),
 rows AS (
   SELECT month_end, Churn FROM latest
@@ -455,7 +459,7 @@ HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM customer_updates)"""
 
 STREAMED_HISTORY_SQL = f"""
 SELECT seq_no, changed_at, {_CLEAN_RECORD}
-FROM (SELECT DISTINCT ON (seq_no) * FROM customer_updates ORDER BY seq_no)"""
+FROM (SELECT DISTINCT ON (seq_no) * FROM customer_updates ORDER BY seq_no, file_name)"""
 
 DAILY_CHANGE_COUNTS_SQL = f"""
 SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day, COUNT(DISTINCT seq_no) AS changes,
@@ -465,7 +469,8 @@ FROM customer_updates GROUP BY 1"""
 LATEST_RECORD_CHURN_REPORT_SQL = f"""
 WITH latest AS (
   SELECT DISTINCT ON (CustomerID) * FROM customer_updates WHERE NOT {_missing('CustomerID')}
-  ORDER BY CustomerID, changed_at DESC, seq_no DESC)
+  ORDER BY CustomerID, changed_at DESC, seq_no DESC, Churn DESC NULLS LAST, Tenure DESC NULLS LAST,
+           MonthlyCharges DESC NULLS LAST, TotalCharges DESC NULLS LAST)
 SELECT Churn, {_MEASURE_SQL['Total_Customers']} AS Total_Customers, {_MEASURE_SQL['Avg_Tenure']} AS Avg_Tenure,
        {_MEASURE_SQL['Avg_MonthlyCharges']} AS Avg_MonthlyCharges, {_MEASURE_SQL['Total_Revenue']} AS Total_Revenue
 FROM latest GROUP BY Churn"""
