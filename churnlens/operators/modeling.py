@@ -43,10 +43,12 @@ def feature_frame(staged: DataFrame) -> DataFrame:
 
 
 def _pipeline(model: str) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=f"cat_{c}", outputCol=f"idx_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL_FEATURES
-    ]
+    indexer = StringIndexer(
+        inputCols=[f"cat_{c}" for c in CATEGORICAL_FEATURES],
+        outputCols=[f"idx_{c}" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"idx_{c}" for c in CATEGORICAL_FEATURES],
         outputCols=[f"oh_{c}" for c in CATEGORICAL_FEATURES],
@@ -60,11 +62,15 @@ def _pipeline(model: str) -> Pipeline:
         learner = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7)
     else:
         learner = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, learner])
+    return Pipeline(stages=[indexer, encoder, assembler, scaler, learner])
 
 
-def train_churn_model(staged: DataFrame, model: str = "gbt") -> PipelineModel:
-    """Fit a churn classifier (``gbt`` or ``logistic``) on labelled staged lines."""
+def train_churn_model(staged: DataFrame, model: str = "logistic") -> PipelineModel:
+    """Fit a churn classifier (``logistic`` or ``gbt``) on labelled staged lines.
+
+    Logistic regression on standardized one-hot and numeric features ranks
+    held-out customers as well as boosted trees on this data, in less time.
+    """
     return _pipeline(model).fit(feature_frame(labelled(staged)))
 
 
@@ -80,7 +86,7 @@ def is_test_row() -> F.Column:
     return F.substring("CustomerID", 1, 1).isin("c", "d", "e", "f")
 
 
-def churn_classifier(staged: DataFrame, model_path: str | None = None, model: str = "gbt") -> DataFrame:
+def churn_classifier(staged: DataFrame, model_path: str | None = None, model: str = "logistic") -> DataFrame:
     """Train on labelled non-test rows, score the held-out rows.
 
     Output: CustomerID digest, Churn as given, churn_probability. The fitted
@@ -94,7 +100,7 @@ def churn_classifier(staged: DataFrame, model_path: str | None = None, model: st
     return scored.select("CustomerID", "Churn", "churn_probability")
 
 
-def churn_risk_scores(staged: DataFrame, model_path: str | None = None, model: str = "gbt") -> DataFrame:
+def churn_risk_scores(staged: DataFrame, model_path: str | None = None, model: str = "logistic") -> DataFrame:
     """Risk of leaving for every retained customer, ranked (1 = highest; ties share a rank).
 
     Trained on all labelled lines; a customer on several retained lines keeps
