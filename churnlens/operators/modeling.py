@@ -74,6 +74,16 @@ def train_churn_model(staged: DataFrame, model: str = "logistic") -> PipelineMod
     return _pipeline(model).fit(feature_frame(labelled(staged)))
 
 
+def save_and_reload(fitted: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline and return the saved copy.
+
+    Scoring uses the reloaded copy: it carries no training summary, which
+    would otherwise tie the live session into every scoring task.
+    """
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def churn_probability(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
     """``rows`` with a ``churn_probability`` column in [0, 1]."""
     scored = fitted.transform(feature_frame(rows))
@@ -86,30 +96,25 @@ def is_test_row() -> F.Column:
     return F.substring("CustomerID", 1, 1).isin("c", "d", "e", "f")
 
 
-def churn_classifier(staged: DataFrame, model_path: str | None = None, model: str = "logistic") -> DataFrame:
-    """Train on labelled non-test rows, score the held-out rows.
+def churn_classifier(staged: DataFrame, model_path: str, model: str = "logistic") -> DataFrame:
+    """Train on labelled non-test rows, save the model to ``model_path``, score the held-out rows.
 
-    Output: CustomerID digest, Churn as given, churn_probability. The fitted
-    pipeline is saved to ``model_path`` when given.
+    Output: CustomerID digest, Churn as given, churn_probability.
     """
     rows = labelled(staged)
-    fitted = _pipeline(model).fit(feature_frame(rows.filter(~is_test_row())))
-    if model_path:
-        fitted.write().overwrite().save(model_path)
+    fitted = save_and_reload(_pipeline(model).fit(feature_frame(rows.filter(~is_test_row()))), model_path)
     scored = churn_probability(fitted, rows.filter(is_test_row()))
     return scored.select("CustomerID", "Churn", "churn_probability")
 
 
-def churn_risk_scores(staged: DataFrame, model_path: str | None = None, model: str = "logistic") -> DataFrame:
+def churn_risk_scores(staged: DataFrame, model_path: str, model: str = "logistic") -> DataFrame:
     """Risk of leaving for every retained customer, ranked (1 = highest; ties share a rank).
 
     Trained on all labelled lines; a customer on several retained lines keeps
     its highest score. Ranking is a distributed range sort, not a one-task
     window.
     """
-    fitted = train_churn_model(staged, model)
-    if model_path:
-        fitted.write().overwrite().save(model_path)
+    fitted = save_and_reload(train_churn_model(staged, model), model_path)
     retained = staged.filter((F.col("Churn") == F.lit(RETAINED)) & (F.col("CustomerID") != unknown_digest()))
     scored = churn_probability(fitted, retained)
     per_customer = scored.groupBy("CustomerID").agg(F.max("churn_probability").alias("risk"))
@@ -144,4 +149,5 @@ def churn_driver_weights(spark: SparkSession, staged: DataFrame) -> DataFrame:
             attribute, value = name, ""
         rows.append((attribute, value, float(w), abs(float(w))))
     weights = spark.createDataFrame(rows, "attribute string, feature string, weight double, abs_weight double")
-    return rank_descending(weights, "abs_weight", "importance_rank")
+    ranked = rank_descending(weights, "abs_weight", "importance_rank")
+    return ranked.withColumn("importance_rank", F.col("importance_rank").cast("int"))
