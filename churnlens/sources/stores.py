@@ -85,7 +85,6 @@ class JdbcStore:
         last partitions.
         """
         props = dict(self.properties)
-        props.setdefault("pushDownPredicate", "false")
         if partition_column is None:
             return spark.read.jdbc(self.url, table, properties=props)
         return spark.read.jdbc(
