@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.cleaning import is_missing, pseudonymize_id, sha256_hex
 from churnlens.functions.dates import utc_month
+from churnlens.functions.parsing import parse_money
 from churnlens.operators.sequences import with_neighbors
 from churnlens.schema import CHURNED, RETAINED
 
@@ -162,3 +163,61 @@ def out_of_order_updates(updates: DataFrame, manifest: DataFrame) -> DataFrame:
         "changed_at",
         F.col("_earlier_max.changed_at").alias("newer_changed_at"),
     ).dropDuplicates(["file_name", "seq_no"])
+
+
+def _zero_money():
+    return F.lit(0).cast("decimal(18,4)")
+
+
+def _money_or_zero(col: str):
+    """A monthly charge as an exact amount; unreadable charges count as 0."""
+    return F.coalesce(parse_money(col), _zero_money())
+
+
+def churned_revenue_monthly(updates: DataFrame) -> DataFrame:
+    """Monthly charges lost to churn and regained by win-backs, per UTC month.
+
+    A churn is a version with ``Churn`` exactly ``Yes`` after one with ``No``;
+    the revenue lost is the monthly charge of that previous (retained)
+    version. A win-back is ``No`` after ``Yes``; the revenue regained is the
+    win-back version's monthly charge. Unreadable charges count as 0. One row
+    per month with at least one version.
+    """
+    versions = distinct_changes(updates).select(
+        "CustomerID", "seq_no", F.unix_micros("changed_at").alias("_at"), "changed_at", "Churn", "MonthlyCharges"
+    )
+    linked = with_neighbors(versions, "CustomerID", ["_at", "seq_no"], prev_cols=["Churn", "MonthlyCharges"])
+    churned = F.coalesce(
+        F.col("has_prev") & (F.col("prev_Churn") == RETAINED) & (F.col("Churn") == CHURNED), F.lit(False)
+    )
+    won_back = F.coalesce(
+        F.col("has_prev") & (F.col("prev_Churn") == CHURNED) & (F.col("Churn") == RETAINED), F.lit(False)
+    )
+    grouped = linked.groupBy(utc_month("changed_at").alias("month")).agg(
+        F.count_if(churned).alias("churned"),
+        F.sum(F.when(churned, _money_or_zero("prev_MonthlyCharges")).otherwise(_zero_money())).alias("_lost"),
+        F.count_if(won_back).alias("won_back"),
+        F.sum(F.when(won_back, _money_or_zero("MonthlyCharges")).otherwise(_zero_money())).alias("_regained"),
+    )
+    return grouped.select(
+        "month",
+        "churned",
+        F.col("_lost").cast("double").alias("lost_monthly_revenue"),
+        "won_back",
+        F.col("_regained").cast("double").alias("regained_monthly_revenue"),
+    )
+
+
+def delivery_lag_distribution(updates: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Lines and distinct changes per source system and whole days between change and delivery.
+
+    Only lines of files listed in the manifest have a delivery time. The lag
+    is the floor of (delivered_at - changed_at) in days; a growing tail marks
+    a source system that delivers late.
+    """
+    delivery = manifest.select("file_name", "source_system", F.unix_micros("delivered_at").alias("_d"))
+    lines = updates.select("file_name", "seq_no", F.unix_micros("changed_at").alias("_c")).join(delivery, "file_name")
+    lag = F.floor((F.col("_d") - F.col("_c")) / F.lit(86_400_000_000)).cast("int").alias("lag_days")
+    return lines.groupBy("source_system", lag).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("seq_no").alias("changes")
+    )

@@ -47,6 +47,14 @@ def churn_transitions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.churn_transitions_monthly(updates(spark, base_dir))
 
 
+def churned_revenue_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.churned_revenue_monthly(updates(spark, base_dir))
+
+
+def delivery_lag_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.delivery_lag_distribution(updates(spark, base_dir), manifest(spark, base_dir))
+
+
 def out_of_order_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.out_of_order_updates(updates(spark, base_dir), manifest(spark, base_dir))
 

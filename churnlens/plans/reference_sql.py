@@ -338,6 +338,25 @@ FROM l a JOIN l b
  AND (b.changed_at > a.changed_at OR (b.changed_at = a.changed_at AND b.seq_no > a.seq_no))
 GROUP BY a.file_name, a.seq_no, a.CustomerID, a.changed_at"""
 
+CHURN_REVENUE_BY_MONTH_SQL = _with(VERSIONS_CTE) + f"""
+SELECT CAST(date_trunc('month', timezone('UTC', changed_at)) AS DATE) AS month,
+       COUNT(*) FILTER (WHERE prev = 'No' AND Churn = 'Yes') AS churned,
+       CAST(coalesce(SUM(coalesce({_money('prev_m')}, 0)) FILTER (WHERE prev = 'No' AND Churn = 'Yes'), 0) AS DOUBLE)
+         AS lost_monthly_revenue,
+       COUNT(*) FILTER (WHERE prev = 'Yes' AND Churn = 'No') AS won_back,
+       CAST(coalesce(SUM(coalesce({_money('MonthlyCharges')}, 0)) FILTER (WHERE prev = 'Yes' AND Churn = 'No'), 0) AS DOUBLE)
+         AS regained_monthly_revenue
+FROM (SELECT *, lag(Churn) OVER w AS prev, lag(MonthlyCharges) OVER w AS prev_m
+      FROM v WINDOW w AS (PARTITION BY CustomerID ORDER BY changed_at, seq_no))
+GROUP BY 1"""
+
+DELIVERY_LAG_DAYS_SQL = """
+SELECT m.source_system,
+       CAST(floor((epoch_us(m.delivered_at) - epoch_us(u.changed_at)) / 86400000000) AS INTEGER) AS lag_days,
+       COUNT(*) AS lines, COUNT(DISTINCT u.seq_no) AS changes
+FROM customer_updates u JOIN delta_manifest m USING (file_name)
+GROUP BY 1, 2"""
+
 _PER_CUSTOMER = f"""per AS (
   SELECT CustomerID, COUNT(DISTINCT seq_no) AS changes, MIN(changed_at) AS first_change, MAX(changed_at) AS last_change
   FROM customer_updates WHERE NOT {_missing('CustomerID')} GROUP BY CustomerID)"""
@@ -517,6 +536,8 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_version_history": VERSION_INTERVALS_SQL,
     "churn_transitions_monthly": MONTHLY_CHURN_TRANSITIONS_SQL,
     "out_of_order_updates": LATE_LINES_SQL,
+    "churned_revenue_monthly": CHURN_REVENUE_BY_MONTH_SQL,
+    "delivery_lag_distribution": DELIVERY_LAG_DAYS_SQL,
     "most_updated_customers": TOP_CHANGED_CUSTOMERS_SQL,
     "update_count_distribution": CHANGE_COUNT_HISTOGRAM_SQL,
     "resent_changes": REPEATED_CHANGES_SQL,
