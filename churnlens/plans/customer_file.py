@@ -72,9 +72,13 @@ def tenure_churn_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _published(spark, base_dir, "tenure_churn_aggregates")
 
 
+# Measures of the region-by-contract report, in output order.
+SEGMENT_MEASURES = ["Total_Customers", "Avg_Age", "Avg_Tenure", "Avg_MonthlyCharges", "Total_Revenue"]
+
+
 def segment_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five measures by region and contract type."""
-    return reports.segment_report(staged(spark, base_dir), ["Region", "ContractType"])
+    return reports.segment_report(staged(spark, base_dir), ["Region", "ContractType"], SEGMENT_MEASURES)
 
 
 # -- presentation ----------------------------------------------------------

@@ -127,7 +127,9 @@ def _with(*ctes: str) -> str:
 
 CHURN_REPORT_SQL = {name: _with(STAGED_CTE) + _report(keys, ms) for name, (keys, ms) in REPORT_DEFINITIONS.items()}
 
-REGION_CONTRACT_REPORT_SQL = _with(STAGED_CTE) + _report(["Region", "ContractType"], _ALL_MEASURES)
+REGION_CONTRACT_REPORT_SQL = _with(STAGED_CTE) + _report(
+    ["Region", "ContractType"], ["Total_Customers", "Avg_Age", "Avg_Tenure", "Avg_MonthlyCharges", "Total_Revenue"]
+)
 
 _CHURN_R = f"r AS ({_report(['Churn'], REPORT_DEFINITIONS['churn_aggregates'][1])})"
 
