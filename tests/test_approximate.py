@@ -58,3 +58,25 @@ def test_heavy_updaters_exact_threshold(spark, sf001):
     assert not set(light.id) & set(got)
     for _, r in heavy.iterrows():
         assert abs(got[r.id] - r["count"]) <= 0.005 * total
+
+
+def test_small_groups_get_exact_nearest_rank(spark):
+    import random
+    from collections import defaultdict
+
+    rng = random.Random(1)
+    rows = []
+    for g in range(120):
+        for _ in range(rng.randint(1, 100)):
+            # Few distinct made-up charges, so ties are common.
+            rows.append((f"type{g}", f"{rng.randint(0, 30)}.00"))
+    raw = spark.createDataFrame(rows, "ContractType string, MonthlyCharges string").repartition(7)
+    got = {r.ContractType: [r.q25, r.q50, r.q75, r.q95] for r in approx_charge_quantiles(raw).collect()}
+    groups = defaultdict(list)
+    for key, charge in rows:
+        groups[key].append(float(charge))
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        want = [values[max(1, math.ceil(f * n)) - 1] for f in (0.25, 0.5, 0.75, 0.95)]
+        assert got[key] == want
