@@ -56,3 +56,25 @@ def test_rank_descending_matches_min_rank(spark):
     expected = ref.risk[non_null].rank(method="min", ascending=False).astype(int)
     assert (got.r[non_null] == expected).all()
     assert (got.r[~non_null] == non_null.sum() + 1).all()
+
+
+def test_hot_key_is_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    rows = generated_rows(seed=11, n=12000)
+    df = spark.createDataFrame(rows, "k string, t long, s long, v string")
+    out = with_neighbors(df, "k", ["t", "s"], prev_cols=["v"], num_partitions=8)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    hot = sum(1 for r in rows if r[0] == "hot")
+    assert hot > len(rows) / 4
+    # Range bounds split the hot key: no partition holds much more than an even share.
+    assert max(sizes) <= 2.5 * len(rows) / 8
+
+
+def test_version_history_has_no_per_customer_window(spark, sf0001):
+    from churnlens.operators.changes import customer_version_history
+    from churnlens.sources import read_table
+
+    df = customer_version_history(read_table(spark, sf0001, "customer_updates"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
