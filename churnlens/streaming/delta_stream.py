@@ -137,8 +137,11 @@ def start_windowed_counts(
 ) -> StreamingQuery:
     """Daily line counts per UTC day that close once the watermark passes the day.
 
-    The watermark trails the latest change time seen by ``lateness``; a day
-    is written once, when it closes, and lines for a closed day are dropped.
+    The watermark trails the latest change time seen by ``lateness``. A day is
+    written once, when it closes. Lines within the allowance are always
+    counted; a line for a day that closed in an earlier micro-batch is
+    dropped (one arriving in the very micro-batch that closes its day is still
+    counted, since Spark judges lateness by the previous batch's watermark).
     State is bounded: only open days are kept.
     """
     windowed = (
