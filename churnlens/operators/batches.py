@@ -16,6 +16,11 @@ def is_empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
+def emptiness(df: DataFrame) -> DataFrame:
+    """One row with ``empty``: whether ``df`` has no row; scans until the first row only."""
+    return df.limit(1).agg((F.count(F.lit(1)) == 0).alias("empty"))
+
+
 def take_chunk(df: DataFrame, n: int = 500, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in a stated total order.
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.buckets import tenure_bucket
-from churnlens.functions.cleaning import clean_customer_lines, fill_missing_text, pseudonymize, pseudonymize_id
+from churnlens.functions.cleaning import clean_customer_lines, fill_missing_text, is_missing, pseudonymize, pseudonymize_id
 from churnlens.functions.parsing import parse_double, parse_int, parse_money
 from churnlens.operators import batches, presentation, profiling, reports, segments
 from churnlens.plans import jobs
-from churnlens.sources.files import infer_csv_schema, read_customer_csv, read_table, write_csv
+from churnlens.sources.files import infer_csv_schema, read_csv, read_customer_csv, read_table, write_csv
 from churnlens.sources.stores import JdbcStore, ParquetStore, load_batched
 from churnlens.sources.workspace import new_work_dir
 
@@ -159,6 +159,38 @@ def batched_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read(spark, "customer_churn_stage")
 
 
+def _derby_store(max_connections: int = 4) -> JdbcStore:
+    url = f"jdbc:derby:memory:churnlens_{uuid.uuid4().hex[:12]};create=true"
+    return JdbcStore(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, max_connections=max_connections)
+
+
+def jdbc_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the six report tables in a database twice over JDBC; read them back stacked.
+
+    Uses an embedded in-memory Derby database (see :func:`batched_load`).
+    """
+    store = _derby_store()
+    stacked = jobs.compute_reports(staged(spark, base_dir))
+    for _ in range(2):
+        for name, table in reports.split_reports(stacked).items():
+            store.write(table, name)
+    return jobs.read_reports(spark, store)
+
+
+def jdbc_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage the customer file into a database table and read the whole table back over JDBC."""
+    store = _derby_store()
+    store.write(staged(spark, base_dir), jobs.STAGING_TABLE)
+    return store.read(spark, jobs.STAGING_TABLE)
+
+
+def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the customer file as CSV, then read it with a header and inferred column types."""
+    path = new_work_dir(spark, "csv-scan")
+    write_csv(extract(spark, base_dir), path)
+    return read_csv(spark, path, multi_line=True)
+
+
 def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "csv")
     write_csv(extract(spark, base_dir), path)
@@ -181,6 +213,21 @@ def fill_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def is_missing_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per line: the ID and age as given, each with whether it is missing (NULL or empty)."""
+    return extract(spark, base_dir).select(
+        "CustomerID",
+        is_missing("CustomerID").alias("CustomerID_missing"),
+        "Age",
+        is_missing("Age").alias("Age_missing"),
+    )
+
+
+def is_empty(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: whether the customer file has no line, reading at most one row."""
+    return batches.emptiness(extract(spark, base_dir)).select(F.lit(EXTRACT).alias("table_name"), "empty")
+
+
 def fill_age(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract(spark, base_dir).select(F.col("Age").alias("raw_age"), fill_missing_text("Age", "0").alias("Age"))
 

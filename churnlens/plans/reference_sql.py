@@ -160,6 +160,11 @@ REMAINING_AFTER_CHUNK_SQL = f"SELECT * FROM customer_extract EXCEPT ({FIRST_CHUN
 CSV_SURVIVORS_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in ALL13) + " FROM customer_extract"
 
 FILLED_ID_SQL = f"SELECT CustomerID AS raw_id, CASE WHEN {_missing('CustomerID')} THEN 'Unknown' ELSE CustomerID END AS CustomerID FROM customer_extract"
+MISSING_FLAGS_SQL = (
+    f"SELECT CustomerID, {_missing('CustomerID')} AS CustomerID_missing, Age, {_missing('Age')} AS Age_missing "
+    "FROM customer_extract"
+)
+EMPTINESS_SQL = "SELECT 'customer_extract' AS table_name, COUNT(*) = 0 AS empty FROM (SELECT 1 FROM customer_extract LIMIT 1)"
 FILLED_AGE_SQL = f"SELECT Age AS raw_age, CASE WHEN {_missing('Age')} THEN '0' ELSE Age END AS Age FROM customer_extract"
 TENURE_BANDS_SQL = f"SELECT {_int('Tenure')} AS Tenure, {_bucket(_int('Tenure'))} AS Tenure_Bucket FROM customer_extract"
 ID_DIGESTS_SQL = f"SELECT CustomerID AS raw_id, {_id_digest()} AS CustomerID FROM customer_extract"
@@ -513,6 +518,10 @@ REFERENCE_SQL: dict[str, str] = {
     "batched_load": STAGED_LINES_SQL,
     "csv_round_trip": CSV_SURVIVORS_SQL,
     "fill_customer_id": FILLED_ID_SQL,
+    "is_missing": MISSING_FLAGS_SQL,
+    "is_empty": EMPTINESS_SQL,
+    "jdbc_scan": STAGED_LINES_SQL,
+    "jdbc_overwrite": STACKED_REPORTS_SQL,
     "fill_age": FILLED_AGE_SQL,
     "tenure_bucket": TENURE_BANDS_SQL,
     "hash_customer_id": ID_DIGESTS_SQL,

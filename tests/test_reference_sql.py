@@ -14,7 +14,7 @@ from conftest import data_root
 from frames import compare, duckdb_rows
 
 # Plan functions whose name differs from the query name.
-RENAMED = {"tenure_bucket": customer_file.tenure_bucket_query}
+RENAMED = {"tenure_bucket": customer_file.tenure_bucket_query, "is_missing": customer_file.is_missing_flags}
 
 # Disagreeing copies of one change may be kept in arrival order by streams only.
 ORDER_DEPENDENT_ON_ODD = {"stream_delta_ingest"}
