@@ -131,8 +131,9 @@ def churn_driver_weights(spark: SparkSession, staged: DataFrame) -> DataFrame:
     """
     fitted = train_churn_model(staged, "logistic")
     lr = fitted.stages[-1]
-    sample = fitted.transform(feature_frame(labelled(staged)).limit(1))
-    meta = sample.schema["raw_features"].metadata["ml_attr"]["attrs"]
+    # Feature names come from the assembled vector's metadata; reading the
+    # schema of the (lazy) transform runs no job.
+    meta = fitted.transform(feature_frame(labelled(staged))).schema["raw_features"].metadata["ml_attr"]["attrs"]
     names = {}
     for group in meta.values():
         for attr in group:

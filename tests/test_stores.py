@@ -55,3 +55,13 @@ def test_batched_jdbc_load_keeps_every_row(spark, n):
     back = store.read(spark, "stage")
     assert back.count() == n
     assert sorted(r.Age for r in back.collect()) == sorted(str(i) for i in range(n))
+
+
+def test_partitioned_jdbc_read_keeps_null_and_out_of_range_keys(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    store = JdbcStore(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, max_connections=4)
+    rows = [(i, f"v{i}") for i in range(-5, 120)] + [(None, "null key")]
+    store.write(spark.createDataFrame(rows, "k int, v string"), "parts")
+    back = store.read(spark, "parts", partition_column="k", lower_bound=0, upper_bound=100)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.v for r in back.collect()) == sorted(v for _, v in rows)
