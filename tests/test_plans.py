@@ -50,5 +50,9 @@ def test_top_k_limits_before_the_shuffle(spark, sf0001):
 
 
 def test_chunk_difference_broadcasts_the_chunk(spark, sf0001):
-    df = customer_file.remaining_rows(spark, sf0001)
-    assert "Broadcast" in plan_text(df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(customer_file.remaining_rows(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
