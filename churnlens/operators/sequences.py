@@ -8,7 +8,7 @@ contiguous slices spread over many tasks. Each task walks its sorted slice
 with vectorized pandas shifts, and the only cross-task information needed,
 the first and last row of every partition (one pair per partition, a size
 bounded by the partition count), is computed by a small aggregation and
-shipped to the tasks.
+broadcast to the executors.
 
 The range-partitioned data is checkpointed to the shared checkpoint folder
 first, so the boundary rows and the per-partition walk see exactly the same
@@ -61,10 +61,13 @@ def with_neighbors(
     firsts = {r["pid"]: r["first"].asDict() for r in edges}
     lasts = {r["pid"]: r["last"].asDict() for r in edges}
     pids = sorted(firsts)
-    before, after = {}, {}
+    neighbours = {}
     for i, pid in enumerate(pids):
-        before[pid] = lasts[pids[i - 1]] if i > 0 else None
-        after[pid] = firsts[pids[i + 1]] if i + 1 < len(pids) else None
+        before = lasts[pids[i - 1]] if i > 0 else None
+        after = firsts[pids[i + 1]] if i + 1 < len(pids) else None
+        neighbours[pid] = (before, after)
+    # One entry per partition: shipped once per executor, not inside every task.
+    shared = df.sparkSession.sparkContext.broadcast(neighbours)
 
     in_schema = ranged.schema
     fields = list(in_schema.fields)
@@ -102,7 +105,7 @@ def with_neighbors(
 
     def walk(batches):
         pid = TaskContext.get().partitionId()
-        prev_row = before.get(pid)
+        prev_row, next_row = shared.value.get(pid, (None, None))
         pending = None
         for pdf in batches:
             if len(pdf) == 0:
@@ -113,7 +116,7 @@ def with_neighbors(
                 prev_row = pending.iloc[-1][edge_fields].to_dict()
             pending = pdf.reset_index(drop=True)
         if pending is not None:
-            yield finish(pending, prev_row, after.get(pid))
+            yield finish(pending, prev_row, next_row)
 
     return ranged.mapInPandas(walk, out_schema)
 
@@ -138,12 +141,13 @@ def rank_descending(df: DataFrame, col: str, rank_col: str = "rank", num_partiti
     for pid in sorted(sizes):
         offsets[pid] = running
         running += sizes[pid]
+    shared = df.sparkSession.sparkContext.broadcast(offsets)
 
     value_type = ranged.schema[col].dataType
 
     def number(batches):
         pid = TaskContext.get().partitionId()
-        seen = offsets.get(pid, 0)
+        seen = shared.value.get(pid, 0)
         for pdf in batches:
             before = pdf["_n"].cumsum() - pdf["_n"]
             yield pd.DataFrame({col: pdf[col], rank_col: (seen + before + 1).astype("int64")})
