@@ -229,6 +229,28 @@ def stack_reports(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def reconcile_reports(stacked: DataFrame, staged_rows: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Per report: groups, customers and revenue, checked against the staged rows."""
+    staged_count = staged_rows.select(F.count(F.lit(1))).scalar()
+    staged_revenue = staged_rows.select(F.sum(parse_money("TotalCharges")).cast("double")).scalar()
+    per = stacked.groupBy("report").agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.sum("Total_Customers").alias("customers"),
+        F.sum("Total_Revenue").alias("revenue"),
+    )
+    revenue_ok = (F.col("revenue").isNull() & staged_revenue.isNull()) | (
+        F.abs(F.col("revenue") - staged_revenue) <= F.lit(rel_tol) * F.abs(staged_revenue)
+    )
+    return per.select(
+        "report",
+        "groups",
+        "customers",
+        "revenue",
+        staged_count.alias("staged_rows"),
+        F.coalesce((F.col("customers") == staged_count) & revenue_ok, F.lit(False)).alias("balanced"),
+    )
+
+
 def cast_charges(df: DataFrame) -> DataFrame:
     """TotalCharges and MonthlyCharges read as double; unreadable text becomes NULL."""
     return df.withColumns({"TotalCharges": parse_double("TotalCharges"), "MonthlyCharges": parse_double("MonthlyCharges")})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.buckets import tenure_bucket
 from churnlens.functions.cleaning import clean_customer_lines, fill_missing_text, is_missing, pseudonymize, pseudonymize_id
-from churnlens.functions.parsing import parse_double, parse_int, parse_money
+from churnlens.functions.parsing import parse_double, parse_int
 from churnlens.operators import batches, presentation, profiling, reports, segments
 from churnlens.plans import jobs
 from churnlens.sources.files import infer_csv_schema, read_csv, read_customer_csv, read_table, write_csv
@@ -298,29 +298,7 @@ def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = staged(spark, base_dir)
-    return reconcile_reports(reports.all_reports(rows), rows)
-
-
-def reconcile_reports(stacked: DataFrame, staged_rows: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
-    """Per report: groups, customers and revenue, checked against the staged rows."""
-    staged_count = staged_rows.select(F.count(F.lit(1))).scalar()
-    staged_revenue = staged_rows.select(F.sum(parse_money("TotalCharges")).cast("double")).scalar()
-    per = stacked.groupBy("report").agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.sum("Total_Customers").alias("customers"),
-        F.sum("Total_Revenue").alias("revenue"),
-    )
-    revenue_ok = (F.col("revenue").isNull() & staged_revenue.isNull()) | (
-        F.abs(F.col("revenue") - staged_revenue) <= F.lit(rel_tol) * F.abs(staged_revenue)
-    )
-    return per.select(
-        "report",
-        "groups",
-        "customers",
-        "revenue",
-        staged_count.alias("staged_rows"),
-        F.coalesce((F.col("customers") == staged_count) & revenue_ok, F.lit(False)).alias("balanced"),
-    )
+    return reports.reconcile_reports(reports.all_reports(rows), rows)
 
 
 # -- segment analytics -----------------------------------------------------
