@@ -86,14 +86,14 @@ def ingest_delta_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all accepted delta files into a change history; return the history."""
     store = work_store(spark, "deltas")
     incremental.load_delta_files(spark, updates(spark, base_dir), manifest(spark, base_dir), store)
-    return store.read(spark, incremental.HISTORY_TABLE)
+    return incremental.read_history(spark, store)
 
 
 def _merged_store(spark: SparkSession, base_dir: str):
     store = work_store(spark, "state")
     jobs.ingest(extract(spark, base_dir), store)
     incremental.load_delta_files(spark, updates(spark, base_dir), manifest(spark, base_dir), store)
-    incremental.merge_into_state(spark, store)
+    incremental.merge_pending(spark, store)
     return store
 
 

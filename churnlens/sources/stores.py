@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -23,16 +24,28 @@ class ParquetStore:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def write(self, df: DataFrame, table: str, mode: str = "overwrite") -> None:
-        """Replace (or append to) a table, schema included."""
-        df.write.mode(mode).parquet(self.path(table))
+    def write(self, df: DataFrame, table: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+        """Replace (or append to) a table, schema included, optionally partitioned by columns."""
+        writer = df.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(table))
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table))
+    def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """Read a table; with ``schema`` declared, a table written empty reads as no rows."""
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(self.path(table))
 
     def exists(self, spark: SparkSession, table: str) -> bool:
         """True when the table folder exists (checked on the file system, not by a query)."""
-        path = self.path(table)
+        return self._path_exists(spark, self.path(table))
+
+    def complete(self, spark: SparkSession, table: str) -> bool:
+        """True when the last write of the table finished (Spark's success marker is present)."""
+        return self._path_exists(spark, f"{self.path(table)}/_SUCCESS")
+
+    @staticmethod
+    def _path_exists(spark: SparkSession, path: str) -> bool:
         try:
             jvm = spark.sparkContext._jvm
             hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,8 +74,19 @@ class JdbcStore:
     max_connections: int = 8
     batch_size: int = 500
 
-    def write(self, df: DataFrame, table: str, mode: str = "overwrite", truncate: bool = False) -> None:
-        """Replace a table (drop and create, or truncate when asked) or append to it."""
+    def write(
+        self,
+        df: DataFrame,
+        table: str,
+        mode: str = "overwrite",
+        truncate: bool = False,
+        partition_by: list[str] | None = None,
+    ) -> None:
+        """Replace a table (drop and create, or truncate when asked) or append to it.
+
+        ``partition_by`` is accepted for interface parity with the Parquet store
+        and ignored: a database lays out its own tables.
+        """
         writer = (
             df.write.mode(mode)
             .option("batchsize", self.batch_size)
@@ -78,11 +102,13 @@ class JdbcStore:
         partition_column: str | None = None,
         lower_bound: int | None = None,
         upper_bound: int | None = None,
+        schema: T.StructType | None = None,
     ) -> DataFrame:
         """Read a table; with a numeric ``partition_column`` and bounds, in parallel.
 
         Rows outside the bounds and NULL keys are still read, by the first and
-        last partitions.
+        last partitions. ``schema`` is accepted for interface parity with the
+        Parquet store; the database supplies the table's own schema.
         """
         props = dict(self.properties)
         if partition_column is None:
@@ -104,6 +130,10 @@ class JdbcStore:
             return False
         return True
 
+    def complete(self, spark: SparkSession, table: str) -> bool:
+        """A database write is transactional per connection; an existing table counts as complete."""
+        return self.exists(spark, table)
+
 
 def load_batched(df: DataFrame, store: JdbcStore, table: str, batch_size: int = 500) -> None:
     """Load every row into a database table in inserts of at most ``batch_size`` rows.
