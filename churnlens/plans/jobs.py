@@ -31,6 +31,17 @@ class EmptyInputWarning(UserWarning):
     """The customer file had no lines; staging was left as it was."""
 
 
+class IncompleteTableError(RuntimeError):
+    """A table's last write did not finish; its content must not be used."""
+
+
+def read_complete(spark: SparkSession, store, table: str) -> DataFrame:
+    """Read a table, refusing one whose last write did not finish."""
+    if not store.complete(spark, table):
+        raise IncompleteTableError(f"table {table} is missing or its last write did not finish")
+    return store.read(spark, table)
+
+
 @dataclass(frozen=True)
 class IngestResult:
     rows_read: int
@@ -71,11 +82,12 @@ def compute_reports(staged: DataFrame) -> DataFrame:
 def publish_reports(spark: SparkSession, store, staging_table: str = STAGING_TABLE) -> DataFrame:
     """Replace the six report tables from the staging table; return them stacked.
 
-    If staging cannot be read the error propagates before anything is
-    written. The six writes are independent: a failure part-way leaves some
-    tables old and some new, and rerunning the job repairs that.
+    If staging cannot be read, or its last write did not finish, the error
+    propagates before anything is written. The six writes are independent: a
+    failure part-way leaves some tables old and some new, and rerunning the
+    job repairs that.
     """
-    staged = store.read(spark, staging_table)
+    staged = read_complete(spark, store, staging_table)
     stacked = compute_reports(staged)
     for name, table in split_reports(stacked).items():
         store.write(table, name)

@@ -145,3 +145,13 @@ def test_extra_column_is_staged_unchanged(spark, scratch):
     result = jobs.ingest(df, store)
     assert result == jobs.IngestResult(1, 1, True)
     assert store.read(spark, jobs.STAGING_TABLE).first().Region == "Øresby"
+
+
+def test_publish_refuses_an_unfinished_staging_write(spark, edge_file, scratch):
+    store = ParquetStore(str(Path(scratch) / "store"))
+    jobs.ingest(read_customer_csv(spark, edge_file), store)
+    # Simulate a staging write that did not finish: this test made the folder.
+    (Path(store.path(jobs.STAGING_TABLE)) / "_SUCCESS").unlink()
+    with pytest.raises(jobs.IncompleteTableError):
+        jobs.publish_reports(spark, store)
+    assert not store.exists(spark, "churn_aggregates")
