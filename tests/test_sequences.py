@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 
 from churnlens.operators.sequences import rank_descending, with_neighbors
 
@@ -24,10 +25,12 @@ def generated_rows(seed=3, n=4000):
     return rows
 
 
-def test_neighbors_match_pandas_shift(spark):
+
+@pytest.mark.parametrize("parts", [1, 7, 40])
+def test_neighbors_match_pandas_shift(spark, parts):
     rows = generated_rows()
     df = spark.createDataFrame(rows, "k string, t long, s long, v string")
-    out = with_neighbors(df, "k", ["t", "s"], prev_cols=["v"], next_cols=["t"], num_partitions=7).toPandas()
+    out = with_neighbors(df, "k", ["t", "s"], prev_cols=["v"], next_cols=["t"], num_partitions=parts).toPandas()
 
     ref = pd.DataFrame(rows, columns=["k", "t", "s", "v"])
     ref = ref[ref.k.notna()].sort_values(["k", "t", "s"])
