@@ -56,17 +56,17 @@ def approx_charge_quantiles(
 
 def _local_heavy(column: str, support: float):
     def find(batches):
-        counts: pd.Series | None = None
+        ids = []
         rows = 0
         for pdf in batches:
             rows += len(pdf)
-            vc = pdf[column].dropna().value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
+            ids.append(pdf[column].dropna())
+        if not rows:
             return
+        counts = pd.concat(ids).value_counts()
         heavy = counts[counts >= support * rows]
         if len(heavy):
-            yield pd.DataFrame({column: heavy.index.astype(str), "local_lines": heavy.values.astype("int64")})
+            yield pd.DataFrame({column: heavy.index.astype(str), "local_lines": heavy.to_numpy(dtype="int64")})
 
     return find
 

@@ -27,16 +27,20 @@ from churnlens.schema import CHURNED, RETAINED
 _UNLISTED_DELIVERY = 2**63 - 1
 
 
-def distinct_changes(updates: DataFrame) -> DataFrame:
+def distinct_changes(updates: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One line per ``seq_no`` among lines with a non-missing customer ID.
 
     Copies of a change are expected to agree; should they not, the copy from
     the smallest file name is kept, so the choice never depends on row order.
+    ``columns`` limits the carried columns (besides ``seq_no`` and
+    ``file_name``) to those the caller needs, which shrinks the per-change
+    records the aggregation sorts; lines within one file are copies, so the
+    chosen copy is the same whatever columns are carried.
     """
     lines = updates.filter(~is_missing("CustomerID"))
-    rest = [c for c in lines.columns if c not in ("seq_no", "file_name")]
+    rest = list(columns) if columns is not None else [c for c in lines.columns if c not in ("seq_no", "file_name")]
     first = F.min(F.struct("file_name", *rest)).alias("_c")
-    return lines.groupBy("seq_no").agg(first).select("seq_no", "_c.*").select(*lines.columns)
+    return lines.groupBy("seq_no").agg(first).select("seq_no", "_c.*")
 
 
 def customer_version_history(updates: DataFrame) -> DataFrame:
@@ -45,7 +49,8 @@ def customer_version_history(updates: DataFrame) -> DataFrame:
     ``valid_to`` is the next version's ``valid_from`` (NULL for the latest),
     ``is_current`` marks the latest. Customer IDs are returned as digests.
     """
-    versions = distinct_changes(updates).select(
+    carried = ["CustomerID", "changed_at", "Churn", "ContractType", "Tenure", "MonthlyCharges"]
+    versions = distinct_changes(updates, carried).select(
         "CustomerID",
         "seq_no",
         F.unix_micros("changed_at").alias("_at"),
@@ -71,7 +76,7 @@ def customer_version_history(updates: DataFrame) -> DataFrame:
 def churn_transitions_monthly(updates: DataFrame) -> DataFrame:
     """Per UTC month: versions that turned ``No`` to ``Yes`` (churned), ``Yes`` to ``No``
     (won back), and distinct customers with a version in the month."""
-    versions = distinct_changes(updates).select(
+    versions = distinct_changes(updates, ["CustomerID", "changed_at", "Churn"]).select(
         "CustomerID", "seq_no", F.unix_micros("changed_at").alias("_at"), "changed_at", "Churn"
     )
     linked = with_neighbors(versions, "CustomerID", ["_at", "seq_no"], prev_cols=["Churn"])
@@ -183,7 +188,7 @@ def churned_revenue_monthly(updates: DataFrame) -> DataFrame:
     win-back version's monthly charge. Unreadable charges count as 0. One row
     per month with at least one version.
     """
-    versions = distinct_changes(updates).select(
+    versions = distinct_changes(updates, ["CustomerID", "changed_at", "Churn", "MonthlyCharges"]).select(
         "CustomerID", "seq_no", F.unix_micros("changed_at").alias("_at"), "changed_at", "Churn", "MonthlyCharges"
     )
     linked = with_neighbors(versions, "CustomerID", ["_at", "seq_no"], prev_cols=["Churn", "MonthlyCharges"])

@@ -78,29 +78,27 @@ def with_neighbors(
     fields += [T.StructField("has_prev", T.BooleanType(), False), T.StructField("has_next", T.BooleanType(), False)]
     out_schema = T.StructType(fields)
 
+    def shifted(values: pd.Series, periods: int, edge_value) -> pd.Series:
+        # Integers shift in the nullable Int64 dtype (vectorized); text shifts as objects.
+        out = values.astype("Int64") if pd.api.types.is_integer_dtype(values.dtype) else values.astype(object)
+        out = out.shift(periods)
+        if len(out):
+            out.iloc[0 if periods > 0 else len(out) - 1] = pd.NA if edge_value is None else edge_value
+        return out
+
     def finish(pdf: pd.DataFrame, prev_row: dict | None, next_row: dict | None) -> pd.DataFrame:
-        keys = pdf[key]
-        n = len(pdf)
-        prev_key = keys.shift(1)
-        next_key = keys.shift(-1)
-        if n:
-            prev_key.iloc[0] = prev_row[key] if prev_row else None
-            next_key.iloc[n - 1] = next_row[key] if next_row else None
-        has_prev = (keys == prev_key) & keys.notna()
-        has_next = (keys == next_key) & keys.notna()
+        keys = pdf[key].astype(object)
+        prev_key = shifted(keys, 1, prev_row[key] if prev_row else None)
+        next_key = shifted(keys, -1, next_row[key] if next_row else None)
+        has_prev = (keys == prev_key).fillna(False).astype(bool) & keys.notna()
+        has_next = (keys == next_key).fillna(False).astype(bool) & keys.notna()
         out = pdf.copy()
         for c in prev_cols:
-            shifted = pdf[c].astype(object).shift(1)
-            if n:
-                shifted.iloc[0] = prev_row[c] if prev_row else None
-            out[f"prev_{c}"] = shifted.where(has_prev, None)
+            out[f"prev_{c}"] = shifted(pdf[c], 1, prev_row[c] if prev_row else None).where(has_prev)
         for c in next_cols:
-            shifted = pdf[c].astype(object).shift(-1)
-            if n:
-                shifted.iloc[n - 1] = next_row[c] if next_row else None
-            out[f"next_{c}"] = shifted.where(has_next, None)
-        out["has_prev"] = has_prev.astype(bool)
-        out["has_next"] = has_next.astype(bool)
+            out[f"next_{c}"] = shifted(pdf[c], -1, next_row[c] if next_row else None).where(has_next)
+        out["has_prev"] = has_prev
+        out["has_next"] = has_next
         return out
 
     def walk(batches):
