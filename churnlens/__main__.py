@@ -40,6 +40,11 @@ def main(argv: list[str] | None = None) -> int:
     full = sub.add_parser("full-refresh", help="rebuild staging from a customer file, then the six reports")
     full.add_argument("--input", required=True)
     full.add_argument("--store", required=True)
+    full.add_argument(
+        "--multiline",
+        action="store_true",
+        help="fields may hold quoted line breaks (each file is then read by one task)",
+    )
 
     publish = sub.add_parser("publish", help="rebuild the six reports from the staging table")
     publish.add_argument("--store", required=True)
@@ -62,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"churnlens-{args.command}").getOrCreate()
 
     if args.command == "full-refresh":
-        jobs.full_refresh(spark, read_customer_csv(spark, args.input), ParquetStore(args.store))
+        raw = read_customer_csv(spark, args.input, multi_line=args.multiline)
+        jobs.full_refresh(spark, raw, ParquetStore(args.store))
     elif args.command == "publish":
         jobs.publish_reports(spark, ParquetStore(args.store))
     elif args.command == "daily-refresh":
