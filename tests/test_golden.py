@@ -14,6 +14,7 @@ from churnlens.operators.batches import remaining_rows
 from churnlens.plans import jobs
 from churnlens.sources import ParquetStore, read_customer_csv
 
+# Made-up customer lines for the test (invented IDs, charges and addresses).
 EDGE_CSV = """CustomerID,Age,Gender,Tenure,MonthlyCharges,ContractType,InternetService,TotalCharges,TechSupport,Churn,Email
 1,30,Female,0,50.0,Month-to-Month,DSL,0.0,No,Yes,a@example.com
 2,,Male,11,70.0,Month-to-Month,Fiber Optic,770.0,No,Yes,

@@ -12,6 +12,7 @@ from churnlens.sources import JdbcStore, ParquetStore, load_batched, read_custom
 
 
 def tricky_rows():
+    # Made-up customer lines whose notes hold separators, quotes, line breaks and non-ASCII text.
     base = ["1", "30", "Female", "5", "70.35", "Two-Year", "DSL", "351.75", "Yes", "No", "a@example.com", "Central"]
     notes = [
         'said "call me", later',
