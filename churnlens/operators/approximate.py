@@ -74,9 +74,10 @@ def _local_heavy(column: str, support: float):
 def approx_heavy_updaters(updates: DataFrame, support: float = 0.01) -> DataFrame:
     """Customers holding at least ``support`` of all feed lines, with their line counts.
 
-    The counts returned are exact. Two narrow passes over the ID column and
-    a shuffle of at most ``1/support`` keys per partition replace a full
-    group-by of every customer.
+    The counts returned are exact. Narrow passes over the ID column (local
+    candidates, their recount, and the total line count from file metadata
+    where the format keeps it) and a shuffle of at most ``1/support`` keys
+    per partition replace a full group-by of every customer.
     """
     ids = updates.select(F.when(~is_missing("CustomerID"), F.col("CustomerID")).alias("CustomerID"))
     candidates = (
