@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 from churnlens.schema import CUSTOMER_TEXT_SCHEMA
 
 
+# Timestamp text written to CSV: ISO 8601 with microseconds and the UTC offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -54,7 +58,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     Fields holding the separator, quotes or line breaks are quoted, with quotes
     doubled as in RFC 4180. Leading and trailing spaces are kept. Empty strings
-    are written as empty fields, so they read back as NULL.
+    are written as empty fields, so they read back as NULL. Timestamps keep
+    their microseconds and UTC offset.
     """
     (
         df.write.mode(mode)
@@ -63,5 +68,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )

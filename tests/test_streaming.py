@@ -77,3 +77,19 @@ def test_daily_counts_and_churn_report_match_batch(spark, sf0001, scratch):
     )
     expected = churn_aggregates(latest.select("CustomerID", "_s.*"))
     assert sorted_rows(spark.read.parquet(str(work / "churn"))) == sorted_rows(expected)
+
+
+def test_ingest_reads_csv_delta_files(spark, sf0001, scratch):
+    from churnlens.sources import write_csv
+
+    updates = read_table(spark, sf0001, "customer_updates").select(*DELTA_LINE_SCHEMA.fieldNames())
+    files = sorted(r.file_name for r in updates.select("file_name").distinct().collect())
+    landing = str(Path(scratch) / "csv_land")
+    for name in files[:3]:
+        write_csv(updates.filter(F.col("file_name") == name).coalesce(1), landing, mode="append")
+    out, ckpt = str(Path(scratch) / "csv_out"), str(Path(scratch) / "csv_ck")
+    run_to_completion(start_delta_ingest(read_delta_stream(spark, landing, fmt="csv"), out, ckpt))
+    expected = updates.filter(F.col("file_name").isin(*files[:3])).select("seq_no", "changed_at").distinct()
+    got = spark.read.parquet(out)
+    assert got.count() == expected.select("seq_no").distinct().count()
+    assert sorted_rows(got.select("seq_no", "changed_at")) == sorted_rows(expected)
