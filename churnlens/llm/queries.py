@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import benchmark_overlap as overlap
-from churnlens.llm import digest_index, repeated_passages, url_rules
+from churnlens.llm import digest_index, languages, license_scan, line_alignment, repeated_passages, sampled_segmentations, similar_documents, token_counts, url_rules
+from churnlens.llm.license_notices import NOTICES
+from churnlens.llm.vocabulary import default_model, read_vocabulary
 from churnlens.sources import new_work_dir
 
 #: Rules of the URL query: host, path and verdict.
@@ -49,3 +51,43 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def token_counts_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return token_counts.count_tokens(_table(spark, base_dir, "documents"), read_vocabulary(default_model()))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the documents that language models never learn from."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main language of every document, learned from the labelled documents that aren't held out."""
+    docs = _table(spark, base_dir, "documents")
+    model = languages.train_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = languages.identify_languages(docs, model)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("lang").alias("lang_pred"), F.col("share").alias("score"), "languages")
+
+
+def sampled_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two distinct random segmentations of every document, with a digest of their piece IDs."""
+    found = sampled_segmentations.sample_segmentations(_table(spark, base_dir, "documents"), read_vocabulary(default_model()))
+    return found.select("doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_inclusion", "restored")
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 85 % or more."""
+    return similar_documents.similar_documents(_table(spark, base_dir, "documents"))
+
+
+def aligned_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of each document that remain after removing blocks shared with an earlier document."""
+    kept = line_alignment.remove_aligned_blocks(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices that documents carry, with how much of the known wording is there."""
+    return license_scan.scan_licenses(_table(spark, base_dir, "documents"), spark.createDataFrame(NOTICES, "license string, text string"))

@@ -4,7 +4,8 @@ A first pass over the texts sketches which word windows may occur in more than
 one chunk of the corpus (``sketches``); it may say so of a unique window, never
 the reverse. The second pass groups exactly those windows by their hash and
 finds the first document that holds each. Windows repeated within one chunk
-need no exchange. A window in a very large number of documents costs one entry
+need no exchange. Shards of the exact pass are cut by a second hash, so a window
+is known by 64 bits and more as the corpus grows. A window in a very large number of documents costs one entry
 a chunk, so no task gathers a hot passage.
 """
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.sketches import ANSWER, Layout, chunk_of, layout_for, merge_sketches, repeated_cells, sketch_rows
+from churnlens.llm.sketches import ANSWER, chunk_of, found_elsewhere, layout_for, merge_sketches, sketch_rows
 from churnlens.llm.words import WHITE, Words, split_words, whole_windows, window_hashes
 
 CANDIDATES = "chunk int, shard int, hashes binary, first_docs binary"
@@ -25,27 +26,22 @@ NO_ID = np.iinfo(np.int64).max
 
 
 class _Chunk:
-    """The windows of one chunk of documents; ``order`` sorts them by hash, then by document."""
+    """The windows of one chunk of documents, sorted and grouped by hash."""
 
-    def __init__(self, docs: pa.Table, size: int, layout: Layout):
+    def __init__(self, docs: pa.Table, size: int):
         self.words: Words = split_words(docs["text"])
-        self.ids = docs["doc_id"].fill_null(NO_ID).to_numpy()
+        self.word_hashes = self.words.hashes()
         text_of = self.words.text_of()
-        self.at = whole_windows(text_of, size)
-        word_hashes = self.words.hashes()
-        hashes = window_hashes(word_hashes, size)[self.at]
-        second = window_hashes(word_hashes, size, seed=2)[self.at]
-        self.doc = self.ids[text_of[self.at]]
-        self.cells = layout.cells(hashes, second)
-        self.order = np.lexsort((self.doc, hashes, layout.shard(second)))
-        self.sorted = hashes[self.order]
-        shard = layout.shard(second)[self.order]
-        new = np.ones(len(self.order), dtype=bool)
-        new[1:] = (self.sorted[1:] != self.sorted[:-1]) | (shard[1:] != shard[:-1])
-        self.heads = np.flatnonzero(new)
-        self.group = np.cumsum(new) - 1
-        self.hashes, self.shards = self.sorted[self.heads], shard[self.heads]
-        self.first_docs = self.doc[self.order][self.heads]
+        at = whole_windows(text_of, size)
+        hashes = window_hashes(self.word_hashes, size)[at]
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        self.at = at[order]
+        self.doc = docs["doc_id"].fill_null(NO_ID).to_numpy()[text_of[self.at]]
+        new = np.diff(hashes, prepend=hashes[:1] - np.uint64(1)) != 0
+        self.heads, self.group = np.flatnonzero(new), np.cumsum(new) - 1
+        self.hashes = hashes[self.heads]
+        self.first_docs = np.minimum.reduceat(self.doc, self.heads) if len(self.heads) else self.doc
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 13, chunk_bytes: int = 8 << 20, windows_per_shard: int = 2 << 20) -> DataFrame:
@@ -65,18 +61,19 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, chunk_bytes: int =
 
     def sketch(docs: pa.Table) -> pa.Table:
         words = split_words(docs["text"])
-        at, hashes = whole_windows(words.text_of(), size), words.hashes()
-        cells = layout.cells(window_hashes(hashes, size)[at], window_hashes(hashes, size, seed=2)[at])
-        return sketch_rows(docs["chunk"][0].as_py(), np.unique(cells), layout)
+        hashes = window_hashes(words.hashes(), size)[whole_windows(words.text_of(), size)]
+        return sketch_rows(docs["chunk"][0].as_py(), hashes, layout)
 
     def candidates(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """The first document in this chunk for each window that other chunks may have."""
         if not docs.num_rows or not answers.num_rows:
             return pa.table({"chunk": pa.array([], pa.int32()), "shard": pa.array([], pa.int32()), "hashes": pa.array([], pa.binary()), "first_docs": pa.array([], pa.binary())})
-        own = _Chunk(docs, size, layout)
-        cells, where = np.unique(own.cells[own.order][own.heads], return_inverse=True)
-        maybe = repeated_cells(cells, answers, layout)[where]
-        hashes, shards, first_docs = own.hashes[maybe], own.shards[maybe], own.first_docs[maybe]
+        own = _Chunk(docs, size)
+        maybe = np.flatnonzero(found_elsewhere(own.hashes, answers, layout))
+        second = window_hashes(own.word_hashes, size, seed=2)[own.at[own.heads[maybe]]]
+        shards = (second >> np.uint64(32)).astype(np.int64) >> (32 - layout.shard_bits)
+        order = np.argsort(shards, kind="stable")
+        hashes, shards, first_docs = own.hashes[maybe[order]], shards[order], own.first_docs[maybe[order]]
         cut = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
         parts = [slice(a, b) for a, b in zip(cut[:-1], cut[1:])]
         return pa.table({
@@ -98,10 +95,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, chunk_bytes: int =
         return pa.table({"chunk": rows["chunk"], "hashes": pa.array(found, pa.binary())})
 
     def remove(docs: pa.Table, earlier: pa.Table) -> pa.Table:
-        own = _Chunk(docs, size, layout)
-        elsewhere = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in earlier["hashes"].to_pylist())])
-        repeated = np.isin(own.hashes, elsewhere)[own.group] | (own.first_docs[own.group] < own.doc[own.order])
-        starts = own.at[own.order[repeated]]
+        own = _Chunk(docs, size)
+        elsewhere = np.zeros(len(own.hashes), dtype=bool)
+        for found in earlier["hashes"].to_pylist():
+            elsewhere[np.searchsorted(own.hashes, np.frombuffer(found, np.uint64))] = True
+        starts = own.at[elsewhere[own.group] | (own.first_docs[own.group] < own.doc)]
         n = len(own.words.starts)
         covered = np.cumsum(np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(starts + size, minlength=n + 1)[: n + 1])[:n] > 0
         removed = np.diff(np.append(0, np.cumsum(covered))[own.words.first])

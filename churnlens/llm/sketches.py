@@ -32,12 +32,9 @@ class Layout:
     shard_bits: int
     cell_bits: int
 
-    def shard(self, second: np.ndarray) -> np.ndarray:
-        return (second >> np.uint64(64 - self.shard_bits)).astype(np.int64) if self.shard_bits else np.zeros(len(second), np.int64)
-
-    def cells(self, hashes: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The cell of each hash, numbered through all shards."""
-        return (self.shard(second) << self.cell_bits) | (hashes >> np.uint64(64 - self.cell_bits)).astype(np.int64)
+    def cells(self, hashes: np.ndarray) -> np.ndarray:
+        """The cell of each hash, numbered through all shards; sorted hashes have sorted cells."""
+        return (hashes >> np.uint64(64 - self.shard_bits - self.cell_bits)).astype(np.int64)
 
     def by_shard(self, cells: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Each shard's slice of sorted cells."""
@@ -71,8 +68,14 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(gaps.astype(np.int64) + ends)[ends] - 1
 
 
-def sketch_rows(chunk: int, cells: np.ndarray, layout: Layout) -> pa.Table:
-    """A chunk's sketch, one row a shard; ``cells`` are sorted and distinct."""
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    """Sorted values without their repeats."""
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
+
+
+def sketch_rows(chunk: int, hashes: np.ndarray, layout: Layout) -> pa.Table:
+    """A chunk's sketch, one row a shard."""
+    cells = distinct_sorted(layout.cells(np.sort(hashes)))
     rows = [(chunk, k, pack(cells[part] - (k << layout.cell_bits))) for k, part in layout.by_shard(cells)]
     return pa.table({"chunk": pa.array([r[0] for r in rows], pa.int32()), "shard": pa.array([r[1] for r in rows], pa.int32()), "answer": pa.array([r[2] for r in rows], pa.binary())})
 
@@ -92,10 +95,12 @@ def merge_sketches(sketches: DataFrame, layout: Layout) -> DataFrame:
     return sketches.groupBy("shard").applyInArrow(merge, ANSWER)
 
 
-def repeated_cells(cells: np.ndarray, answers: pa.Table, layout: Layout) -> np.ndarray:
-    """Read a chunk's answers back: True for each of its sorted distinct cells that another chunk has."""
+def found_elsewhere(hashes: np.ndarray, answers: pa.Table, layout: Layout) -> np.ndarray:
+    """Read a chunk's answers back: True for each of its sorted hashes that another chunk may have."""
+    each = layout.cells(hashes)
+    cells = distinct_sorted(each)
     out = np.zeros(len(cells), dtype=bool)
     bits = dict(zip(answers["shard"].to_pylist(), answers["answer"].to_pylist()))
     for k, part in layout.by_shard(cells):
         out[part] = np.unpackbits(np.frombuffer(bits[k], np.uint8), count=part.stop - part.start).astype(bool)
-    return out
+    return out[np.cumsum(np.diff(each, prepend=each[:1]) != 0)] if len(each) else out
