@@ -24,7 +24,7 @@ from churnlens.llm.words import LOWER
 BINS = 1 << 16
 UNKNOWN = "und"
 SLICE_BYTES = 2 << 20
-STEPS = 12
+STEPS = 10
 
 _LETTERS = LOWER.copy()
 _LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 32
@@ -88,8 +88,8 @@ def mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: float) -> np.nd
     best = likelihood.max(axis=1)
     relative = np.exp(np.maximum(likelihood - best[:, None], -500.0).astype(np.float64))
 
-    def fit(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        for _ in range(STEPS):
+    def fit(share: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
+        for _ in range(steps):
             part = relative / np.einsum("ij,ij->i", relative, share[text])[:, None]
             share = share * np.add.reduceat(part, first, axis=0) / size[:, None]
         return share, np.add.reduceat(np.log(np.einsum("ij,ij->i", relative, share[text])), first)
@@ -98,7 +98,7 @@ def mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: float) -> np.nd
     rank = np.argsort(np.argsort(-fit(full)[0], axis=1, kind="stable"), axis=1)
     chosen, score = None, None
     for n in range(1, likelihood.shape[1] + 1):
-        share, fitted = fit((rank < n) / n)
+        share, fitted = fit((rank < n) / n, STEPS if n > 1 else 0)
         fitted -= penalty * (n - 1) * np.log(size + 1)
         better = np.ones(len(first), dtype=bool) if chosen is None else fitted > score
         if not better.any():

@@ -74,9 +74,10 @@ class Lattice:
 
     def walk(self, nodes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """Draw a way from each node to the end of its part; the edges of all, in order."""
-        at, edges, which = np.arange(len(nodes)), [], []
-        while len(at := at[~self.ends[nodes]]):
-            nodes = nodes[~self.ends[nodes]]
+        at, edges, which = np.argsort(nodes, kind="stable"), [], []  # sorted nodes are looked up faster
+        nodes = nodes[at]
+        while len(at := at[open_ := ~self.ends[nodes]]):
+            nodes = nodes[open_]
             taken = np.searchsorted(self.upto, nodes + rng.random(len(nodes)), side="right")
             edges.append(taken), which.append(at)
             nodes = self.to[taken]

@@ -24,7 +24,7 @@ from churnlens.llm.sketches import ANSWER, chunk_of, found_elsewhere, layout_for
 from churnlens.llm.words import split_words, whole_windows, window_hashes
 from churnlens.operators.components import connected_components
 
-SETS = "doc_id long, n_shingles long, set_key binary, shingles binary, probes array<long>"
+SETS = "doc_id long, n_shingles long, set_key binary, probes array<long>"
 FAN_OUT = 8
 #: Bitmap words compared at a time while walking a tree; bounds a task's memory.
 BLOCK_WORDS = 1 << 21
@@ -135,17 +135,16 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, chunk_b
         sets = shingle_sets(docs["text"], size)
         every, count = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
         shared = (count > 1) | found_elsewhere(every, answers, layout)
-        keys, kept, probes = [], [], []
+        keys, probes = [], []
         for own in sets:
             common = own[shared[np.searchsorted(every, own)]]
             spare = len(common) - -(-percent * len(own) // 100)
             alone = spare < 0 or not len(own)
             keys.append(None if alone else hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-            kept.append(None if alone else own.tobytes())
             probes.append(None if alone else common[: spare + 1].view(np.int64))
         return pa.table({
             "doc_id": docs["doc_id"], "n_shingles": pa.array([len(x) for x in sets], pa.int64()), "set_key": pa.array(keys, pa.binary()),
-            "shingles": pa.array(kept, pa.binary()), "probes": pa.array(probes, pa.list_(pa.int64())),
+            "probes": pa.array(probes, pa.list_(pa.int64())),
         })
 
     answers = merge_sketches(chunks.applyInArrow(sketch, ANSWER), layout)
@@ -156,7 +155,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, chunk_b
     holders = probes.groupBy("probe").agg(F.min("doc_id").alias("first_doc"))
     met = probes.join(holders, "probe").where("doc_id > first_doc").select("doc_id", "first_doc")
     blocks = connected_components(met).select(F.col("id").alias("doc_id"), F.col("component").alias("block")).checkpoint()
-    links = _links(maybe.select("doc_id", "shingles").join(blocks, "doc_id"), blocks, percent, tile_docs)
+    links = _links(docs.join(blocks, "doc_id"), blocks, size, percent, tile_docs)
     components = connected_components(links).select(F.col("id").alias("first_id"), "component")
     named = classes.withColumnRenamed("doc_id", "first_id").join(components, "first_id", "left")
     return sets.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
@@ -164,27 +163,27 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, chunk_b
     )
 
 
-def _links(sets: DataFrame, blocks: DataFrame, percent: int, tile_docs: int) -> DataFrame:
+def _links(members: DataFrame, blocks: DataFrame, size: int, percent: int, tile_docs: int) -> DataFrame:
     """Links within each block: small blocks share a task, large ones are cut into pairs of tiles."""
     sizes = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / tile_docs).cast("int").alias("tiles"))
     units = max(1, blocks.count() // tile_docs)
     tile, other = F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int"), F.col("other")
     placed = (
-        sets.join(sizes, "block")
+        members.join(sizes, "block")
         .withColumn("tile", tile)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
-            "doc_id", "block", "tile", "shingles", F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high"),
+            "doc_id", "block", "tile", "text", F.least("tile", other).alias("low"), F.greatest("tile", other).alias("high"),
             F.when(F.col("tiles") == 1, -1 - F.pmod(F.xxhash64("block"), F.lit(units))).otherwise(F.col("block")).alias("unit"),
         )
     )
 
     def link(table: pa.Table) -> pa.Table:
         ids, block, tile = (table[c].to_numpy() for c in ("doc_id", "block", "tile"))
-        raw, found = table["shingles"], []
+        sets, found = shingle_sets(table["text"], size), []
         for rows in np.split(np.argsort(block, kind="stable"), np.flatnonzero(np.diff(np.sort(block))) + 1):
-            own = [np.frombuffer(raw[int(i)].as_py(), np.uint64) for i in rows]
-            found += [(ids[rows[a]], ids[rows[b]]) for a, b in linking_pairs(own, tile[rows], percent)]
+            own = linking_pairs([sets[i] for i in rows], tile[rows], percent)
+            found += [(ids[rows[a]], ids[rows[b]]) for a, b in own]
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
     return placed.groupBy("unit", "low", "high").applyInArrow(link, "a long, b long")

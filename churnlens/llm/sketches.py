@@ -1,8 +1,8 @@
 """A distributed count-min sketch: which hashes may occur in more than one part of a corpus?
 
 The corpus is cut into chunks. Each chunk's sketch is the set of cells that its
-hashes fall into, cut into shards by hash and stored as byte-coded gaps, about a
-byte a cell. Merging a shard counts the chunks of each cell. As other hashes can
+hashes fall into, cut into shards by hash and stored as gaps, about two
+bytes a cell. Merging a shard counts the chunks of each cell. As other hashes can
 share a cell, the count is never too low: a cell of one chunk proves that its
 hashes occur nowhere else. The answers go back to the chunks as one bit a cell,
 so nothing is broadcast and every shard and chunk has a bounded size.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 #: Cells a hash: one in so many unrelated hashes is wrongly taken for repeated.
 CELLS_PER_HASH = 24
+LONG = 65535
 ANSWER = "chunk int, shard int, answer binary"
 
 
@@ -54,17 +55,17 @@ def chunk_of(doc_id: Column, layout: Layout) -> Column:
 
 
 def pack(cells: np.ndarray) -> bytes:
-    """Sorted distinct cells as byte-coded gaps; 255 stands for 255 cells without an end."""
+    """Sorted distinct cells as two-byte gaps; ``LONG`` stands for so many cells without an end."""
     gaps = np.diff(cells, prepend=-1) - 1
-    out = np.full(len(gaps) + int((gaps // 255).sum()), 255, dtype=np.uint8)
-    out[np.arange(len(gaps)) + np.cumsum(gaps // 255)] = gaps % 255
+    out = np.full(len(gaps) + int((gaps // LONG).sum()), LONG, dtype=np.uint16)
+    out[np.arange(len(gaps)) + np.cumsum(gaps // LONG)] = gaps % LONG
     return out.tobytes()
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The cells that ``pack`` was given."""
-    gaps = np.frombuffer(packed, dtype=np.uint8)
-    ends = gaps != 255
+    gaps = np.frombuffer(packed, dtype=np.uint16)
+    ends = gaps != LONG
     return np.cumsum(gaps.astype(np.int64) + ends)[ends] - 1
 
 
