@@ -19,7 +19,6 @@ from churnlens.functions.parsing import (
     is_unreadable_number,
     parse_double,
     parse_int,
-    parse_money,
     trim_ws,
 )
 
@@ -37,7 +36,6 @@ __all__ = [
     "mask_pii",
     "parse_double",
     "parse_int",
-    "parse_money",
     "pseudonymize",
     "pseudonymize_id",
     "sha256_hex",

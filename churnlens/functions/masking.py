@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from churnlens.functions.columns import as_column
 
 # An e-mail address: a run of letters, digits or ._%+- characters, '@', then
-# dot-separated labels of letters, digits or hyphens ending in a label of at
-# least two letters.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)*[A-Za-z]{2,}"
+# dot-separated labels of letters, digits or hyphens, the last with at least two
+# letters anywhere in it. Letters are those of any script.
+EMAIL_PATTERN = r"[\p{L}0-9._%+-]+@(?:[\p{L}0-9-]+\.)*[0-9-]*\p{L}[0-9-]*\p{L}[\p{L}0-9-]*"
 
 # A phone number: three digits, '-', four digits, not next to another digit.
 PHONE_PATTERN = r"(?<![0-9])[0-9]{3}-[0-9]{4}(?![0-9])"

@@ -23,9 +23,6 @@ WHITESPACE = " \t\n\r\f\u000b"
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Exact type used to add money amounts, so sums do not depend on row order.
-MONEY_TYPE = "decimal(18,4)"
-
 
 def trim_ws(col) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
@@ -49,11 +46,6 @@ def parse_int(col) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double").try_cast("int"))
 
 
-def parse_money(col) -> Column:
-    """Text to an exact decimal amount (the nearest double, rounded to 4 places)."""
-    return parse_double(col).try_cast(MONEY_TYPE)
-
-
 def is_unreadable_number(col) -> Column:
     """True when the value holds a non-space character yet does not read as a number."""
     c = as_column(col)

@@ -2,17 +2,11 @@
 
 * Distinct customers per day: HyperLogLog++ sketches merged across partitions.
 * Charge quantiles: Greenwald-Khanna summaries (``percentile_approx``).
-* Heavy updaters: per-partition candidates, then an exact recount of only
-  those candidates. A customer holding at least a fraction ``s`` of all lines
-  holds at least ``s`` of the lines of some partition, so the candidate set
-  misses no heavy customer and has at most ``1/s`` entries per partition.
+* Heavy updaters: counts with a partial step in each task.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +14,15 @@ from churnlens.functions.cleaning import is_missing, sha256_hex
 from churnlens.functions.dates import utc_day
 from churnlens.functions.parsing import parse_double
 
-# Largest candidate set broadcast for the exact recount.
-_MAX_BROADCAST_CANDIDATES = 2_000_000
-
 
 def approx_distinct_customers_daily(updates: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customer IDs per UTC day of change (relative std. error ``rsd``)."""
-    lines = updates.filter(~is_missing("CustomerID"))
-    return lines.groupBy(utc_day("changed_at").alias("day")).agg(
-        F.approx_count_distinct("CustomerID", rsd).alias("customers")
+    """Estimated distinct customer IDs per UTC day of change (relative std. error ``rsd``).
+
+    A day whose lines all lack an ID has 0 customers.
+    """
+    known = F.when(~is_missing("CustomerID"), F.col("CustomerID"))
+    return updates.groupBy(utc_day("changed_at").alias("day")).agg(
+        F.approx_count_distinct(known, rsd).alias("customers")
     )
 
 
@@ -54,43 +48,12 @@ def approx_charge_quantiles(
     return grouped.select("ContractType", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _local_heavy(column: str, support: float):
-    def find(batches):
-        ids = []
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            ids.append(pdf[column].dropna())
-        if not rows:
-            return
-        counts = pd.concat(ids).value_counts()
-        heavy = counts[counts >= support * rows]
-        if len(heavy):
-            yield pd.DataFrame({column: heavy.index.astype(str), "local_lines": heavy.to_numpy(dtype="int64")})
-
-    return find
-
-
 def approx_heavy_updaters(updates: DataFrame, support: float = 0.01) -> DataFrame:
-    """Customers holding at least ``support`` of all feed lines, with their line counts.
+    """Customers holding at least ``support`` of all feed lines, with their exact line counts.
 
-    The counts returned are exact. Narrow passes over the ID column (local
-    candidates, their recount, and the total line count from file metadata
-    where the format keeps it) and a shuffle of at most ``1/support`` keys
-    per partition replace a full group-by of every customer.
+    Counting adds up within each task first, so a heavy customer costs one row a task.
     """
-    ids = updates.select(F.when(~is_missing("CustomerID"), F.col("CustomerID")).alias("CustomerID"))
-    candidates = (
-        ids.mapInPandas(_local_heavy("CustomerID", support), "CustomerID string, local_lines long")
-        .select("CustomerID")
-        .distinct()
-    )
-    bound = ids.rdd.getNumPartitions() * math.ceil(1 / support)
-    if bound <= _MAX_BROADCAST_CANDIDATES:
-        candidates = F.broadcast(candidates)
-    counted = ids.join(candidates, "CustomerID", "left_semi").groupBy("CustomerID").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    counted = updates.filter(~is_missing("CustomerID")).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("lines"))
     total = updates.select(F.count(F.lit(1))).scalar()
     return counted.filter(F.col("lines") >= F.lit(support) * total).select(
         sha256_hex("CustomerID").alias("CustomerID"), "lines"

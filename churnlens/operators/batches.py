@@ -33,16 +33,13 @@ def take_chunk(df: DataFrame, n: int = 500, order_by: list[str] | None = None) -
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
 
 
-def remaining_rows(df: DataFrame, loaded: DataFrame, loaded_max_rows: int | None = None) -> DataFrame:
+def remaining_rows(df: DataFrame, loaded: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` that equal no row of ``loaded`` (``EXCEPT DISTINCT``).
 
     Rows compare on all columns with NULLs equal. Written as a null-safe left
-    anti join followed by a distinct, so that when ``loaded`` is known to
-    hold at most ``loaded_max_rows`` rows (a load chunk) it can be broadcast
-    and the large side is shuffled only once, for the distinct.
+    anti join followed by a distinct; Spark picks the join from the sides'
+    measured sizes.
     """
     left, right = df.alias("_l"), loaded.select(*df.columns).alias("_r")
     same = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in df.columns]
-    if loaded_max_rows is not None and loaded_max_rows <= 100_000:
-        right = F.broadcast(right)
     return left.join(right, same, "left_anti").select(*[F.col(f"_l.{c}").alias(c) for c in df.columns]).distinct()

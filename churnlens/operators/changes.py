@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.cleaning import is_missing, pseudonymize_id, sha256_hex
 from churnlens.functions.dates import utc_month
-from churnlens.functions.parsing import parse_money
+from churnlens.functions.parsing import parse_double
 from churnlens.operators.sequences import with_neighbors
 from churnlens.schema import CHURNED, RETAINED
 
@@ -170,13 +170,9 @@ def out_of_order_updates(updates: DataFrame, manifest: DataFrame) -> DataFrame:
     ).dropDuplicates(["file_name", "seq_no"])
 
 
-def _zero_money():
-    return F.lit(0).cast("decimal(18,4)")
-
-
 def _money_or_zero(col: str):
-    """A monthly charge as an exact amount; unreadable charges count as 0."""
-    return F.coalesce(parse_money(col), _zero_money())
+    """A monthly charge as a double; unreadable charges count as 0."""
+    return F.coalesce(parse_double(col), F.lit(0.0))
 
 
 def churned_revenue_monthly(updates: DataFrame) -> DataFrame:
@@ -200,9 +196,9 @@ def churned_revenue_monthly(updates: DataFrame) -> DataFrame:
     )
     grouped = linked.groupBy(utc_month("changed_at").alias("month")).agg(
         F.count_if(churned).alias("churned"),
-        F.sum(F.when(churned, _money_or_zero("prev_MonthlyCharges")).otherwise(_zero_money())).alias("_lost"),
+        F.sum(F.when(churned, _money_or_zero("prev_MonthlyCharges")).otherwise(F.lit(0.0))).alias("_lost"),
         F.count_if(won_back).alias("won_back"),
-        F.sum(F.when(won_back, _money_or_zero("MonthlyCharges")).otherwise(_zero_money())).alias("_regained"),
+        F.sum(F.when(won_back, _money_or_zero("MonthlyCharges")).otherwise(F.lit(0.0))).alias("_regained"),
     )
     return grouped.select(
         "month",

@@ -10,8 +10,8 @@ five measures:
 * ``Total_Revenue``       sum of the readable total charges, NULL if none.
 
 Keys are compared as exact text and NULL is a group of its own. Money is
-added as ``decimal(18,4)`` and returned as double, so results do not depend
-on row order or partitioning.
+read and added as doubles, so amounts of any size count; the last digits of a
+sum can depend on row order.
 
 Every measure is built from sums and counts that merge by addition. That lets
 :func:`all_reports` compute the six standard reports from one scan: it first
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.buckets import tenure_bucket
-from churnlens.functions.parsing import parse_double, parse_int, parse_money
+from churnlens.functions.parsing import parse_double, parse_int
 
 # Typed inputs the measures read, derived from the staged text columns.
 _TENURE, _AGE, _MONTHLY, _TOTAL = "_tenure", "_age", "_monthly", "_total"
@@ -75,8 +75,8 @@ def with_measure_inputs(staged: DataFrame) -> DataFrame:
     """Add the typed measure inputs and ``Tenure_Bucket`` to staged text rows."""
     cols = {
         _TENURE: parse_int("Tenure"),
-        _MONTHLY: parse_money("MonthlyCharges"),
-        _TOTAL: parse_money("TotalCharges"),
+        _MONTHLY: parse_double("MonthlyCharges"),
+        _TOTAL: parse_double("TotalCharges"),
     }
     if "Age" in staged.columns:
         cols[_AGE] = parse_int("Age")
@@ -232,7 +232,7 @@ def stack_reports(tables: dict[str, DataFrame]) -> DataFrame:
 def reconcile_reports(stacked: DataFrame, staged_rows: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Per report: groups, customers and revenue, checked against the staged rows."""
     staged_count = staged_rows.select(F.count(F.lit(1))).scalar()
-    staged_revenue = staged_rows.select(F.sum(parse_money("TotalCharges")).cast("double")).scalar()
+    staged_revenue = staged_rows.select(F.sum(parse_double("TotalCharges")).cast("double")).scalar()
     per = stacked.groupBy("report").agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("Total_Customers").alias("customers"),

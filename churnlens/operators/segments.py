@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.buckets import tenure_bucket
 from churnlens.functions.cleaning import is_missing, sha256_hex, unknown_digest
 from churnlens.functions.masking import contains_email, contains_phone, mask_pii
-from churnlens.functions.parsing import parse_double, parse_int, parse_money, trim_ws
+from churnlens.functions.parsing import parse_double, parse_int, trim_ws
 from churnlens.schema import CHURNED
 
 SEGMENT_DIMENSIONS = ["ContractType", "InternetService", "TechSupport", "Gender", "Tenure_Bucket"]
@@ -42,7 +42,7 @@ def churn_rate_by_segment(staged: DataFrame, dimensions: list[str] | None = None
 
 def revenue_at_risk(staged: DataFrame) -> DataFrame:
     """Monthly revenue per contract type, the part held by churned customers and its share."""
-    monthly = parse_money("MonthlyCharges")
+    monthly = parse_double("MonthlyCharges")
     grouped = staged.groupBy("ContractType").agg(
         F.coalesce(F.sum(monthly), F.lit(0)).alias("_total"),
         F.coalesce(F.sum(F.when(_is_churned(), monthly)), F.lit(0)).alias("_churned"),
@@ -80,7 +80,7 @@ def revenue_rollup(staged: DataFrame) -> DataFrame:
     rolled-up NULL from a real NULL key.
     """
     fine = staged.groupBy("ContractType", "InternetService").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(parse_money("TotalCharges")).alias("revenue")
+        F.count(F.lit(1)).alias("n"), F.sum(parse_double("TotalCharges")).alias("revenue")
     )
     rolled = fine.rollup("ContractType", "InternetService").agg(
         F.sum("n").alias("Total_Customers"), F.sum("revenue").alias("revenue"), F.grouping_id().alias("_gid")

@@ -134,7 +134,7 @@ def take_chunk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def remaining_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = extract(spark, base_dir)
-    return batches.remaining_rows(raw, batches.take_chunk(raw, CHUNK_SIZE), CHUNK_SIZE)
+    return batches.remaining_rows(raw, batches.take_chunk(raw, CHUNK_SIZE))
 
 
 def staging_store_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -244,8 +244,9 @@ def hash_customer_id(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hash_email(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = extract(spark, base_dir).select(F.col("Email").alias("raw_email"), "Email")
-    return pseudonymize(raw, [], optional=["Email"])
+    raw = extract(spark, base_dir)
+    emails = [c for c in raw.columns if c.lower() == "email"]
+    return pseudonymize(raw.select(*[F.col(c).alias("raw_email") for c in emails], *emails), [], optional=["Email"])
 
 
 def cast_charges(spark: SparkSession, base_dir: str) -> DataFrame:

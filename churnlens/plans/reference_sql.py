@@ -31,7 +31,7 @@ def _int(c: str) -> str:
 
 
 def _money(c: str) -> str:
-    return f"TRY_CAST({_dbl(c)} AS DECIMAL(18,4))"
+    return _dbl(c)
 
 
 def _missing(c: str) -> str:
@@ -305,7 +305,7 @@ FROM (SELECT lower({_trim('Email')}) AS e, CustomerID FROM customer_extract
       WHERE Email IS NOT NULL AND NOT {_missing('CustomerID')})
 GROUP BY e HAVING COUNT(DISTINCT CustomerID) >= 2"""
 
-_EMAIL_RE = r"'[A-Za-z0-9._%+-]+@([A-Za-z0-9-]+\.)*[A-Za-z]{2,}'"
+_EMAIL_RE = r"'[\p{L}0-9._%+-]+@([\p{L}0-9-]+\.)*[0-9-]*\p{L}[0-9-]*\p{L}[\p{L}0-9-]*'"
 _PHONE_RE = r"'(^|[^0-9])[0-9]{3}-[0-9]{4}($|[^0-9])'"
 NOTES_WITH_CONTACTS_SQL = _with(STAGED_CTE) + f"""
 SELECT CustomerID, has_email, has_phone,
