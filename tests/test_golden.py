@@ -106,7 +106,7 @@ def test_staged_digests(spark, edge_file):
 def test_difference_is_a_set_difference(spark, edge_file):
     raw = read_customer_csv(spark, edge_file)
     churned = raw.filter("Churn = 'Yes'")
-    assert remaining_rows(raw, churned, 500).count() == 4
+    assert remaining_rows(raw, churned).count() == 4
     assert raw.exceptAll(churned).count() == 5
 
 
