@@ -162,8 +162,7 @@ def test_samples_are_distinct_restore_the_text_and_follow_their_chances(docs):
     assert len(rows) == len(made_up_texts()) and all(len(x) == len(set(x)) for x in rows.values())
     lattice = sampled_segmentations.Lattice(["▁then"], vocabulary, 0.001)
     chance, count = {}, defaultdict(int)
-    for seed in range(4000):
-        path, _ = sampled_segmentations.sample_paths(lattice, lattice.roots, 2, seed)[0]
+    for (path, _), *_ in sampled_segmentations.sample_paths(lattice, [lattice.roots] * 4000, 2, list(range(4000))):
         count[tuple(path)] += 1
         chance[tuple(path)] = float(np.exp(lattice.log_p[path].sum()))
     assert all(abs(n / 4000 - chance[path]) < 0.04 for path, n in count.items())
