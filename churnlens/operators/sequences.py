@@ -1,33 +1,33 @@
-"""Previous and next row within each key's ordered sequence, safe under key skew.
+"""Neighbouring rows and ranks under key skew.
 
 ``lag``/``lead`` over ``Window.partitionBy(key)`` sends every row of a key to
-one task; when one customer holds a large share of all rows that task holds
-the same share of the data. Here rows are instead range-partitioned on
-``(key, order...)``: the sampled range bounds split a hot key's sequence into
-contiguous slices spread over many tasks. Each task walks its sorted slice
-with vectorized pandas shifts, and the only cross-task information needed,
-the first and last row of every partition (one pair per partition, a size
-bounded by the partition count), is computed by a small aggregation and
-broadcast to the executors.
-
-The range-partitioned data is checkpointed to the shared checkpoint folder
-first, so the boundary rows and the per-partition walk see exactly the same
-partitions even if executors are lost and tasks re-run.
+one task; when one customer holds a large share of all rows, so does that task.
+Here rows are range-partitioned on ``(key, order...)`` first, which cuts a hot
+key's sequence into contiguous slices. Each row keeps its slice's number as a
+column, and windows run over ``(slice, key)``. Where a key goes on in another
+slice, a table with one row per slice gives the row across the cut.
+
+The sliced rows are checkpointed to the shared checkpoint folder, so that all
+later steps see the same cuts even if executors are lost and tasks run again.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+SLICE = "_slice"
 
 
-def _default_partitions(df: DataFrame) -> int:
+def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _sliced(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
+    """The rows cut into contiguous ranges of ``order``, numbered in that order."""
+    return df.repartitionByRange(num_partitions or _partitions(df), *order).withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
+
+
 def with_neighbors(
     df: DataFrame,
     key: str,
@@ -43,114 +43,50 @@ def with_neighbors(
     the next row. ``order`` must make rows of a key unique. Rows with a NULL
     key get no neighbours.
     """
-    prev_cols = list(prev_cols or [])
-    next_cols = list(next_cols or [])
-    carry = list(dict.fromkeys(prev_cols + next_cols))
-    parts = num_partitions or _default_partitions(df)
-
-    sort_cols = [key, *order]
-    ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
-
-    edge_fields = list(dict.fromkeys([key, *order, *carry]))
-    edge = F.struct(*[F.col(c) for c in edge_fields])
-    edges = (
-        ranged.groupBy(F.spark_partition_id().alias("pid"))
-        .agg(F.min(edge).alias("first"), F.max(edge).alias("last"))
-        .collect()
+    prev_cols, next_cols = list(prev_cols or []), list(next_cols or [])
+    rows = _sliced(df, [F.col(c) for c in [key, *order]], num_partitions)
+    row = F.struct(*dict.fromkeys([key, *order, *prev_cols, *next_cols]))
+    by_slice = Window.orderBy(SLICE)  # one row per slice
+    cuts = (
+        rows.groupBy(SLICE)
+        .agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+        .select(SLICE, F.lag("_last").over(by_slice).alias("_before"), F.lead("_first").over(by_slice).alias("_after"))
+    )
+    within = Window.partitionBy(SLICE, key).orderBy(*order)
+    spread = rows.repartitionByRange(num_partitions or _partitions(df), SLICE)  # hashing would put several slices in one task
+    linked = (
+        spread.withColumns({"_prev": F.lag(row).over(within), "_next": F.lead(row).over(within)})
+        .join(F.broadcast(cuts), SLICE)
+        .withColumns({
+            "_prev": F.when(F.col(key).isNotNull(), F.coalesce("_prev", F.when(F.col("_before")[key] == F.col(key), F.col("_before")))),
+            "_next": F.when(F.col(key).isNotNull(), F.coalesce("_next", F.when(F.col("_after")[key] == F.col(key), F.col("_after")))),
+        })
+    )
+    return linked.select(
+        *df.columns,
+        *[F.col("_prev")[c].alias(f"prev_{c}") for c in prev_cols],
+        *[F.col("_next")[c].alias(f"next_{c}") for c in next_cols],
+        F.col("_prev").isNotNull().alias("has_prev"),
+        F.col("_next").isNotNull().alias("has_next"),
     )
-    firsts = {r["pid"]: r["first"].asDict() for r in edges}
-    lasts = {r["pid"]: r["last"].asDict() for r in edges}
-    pids = sorted(firsts)
-    neighbours = {}
-    for i, pid in enumerate(pids):
-        before = lasts[pids[i - 1]] if i > 0 else None
-        after = firsts[pids[i + 1]] if i + 1 < len(pids) else None
-        neighbours[pid] = (before, after)
-    # One entry per partition: shipped once per executor, not inside every task.
-    shared = df.sparkSession.sparkContext.broadcast(neighbours)
-
-    in_schema = ranged.schema
-    fields = list(in_schema.fields)
-    for c in prev_cols:
-        fields.append(T.StructField(f"prev_{c}", in_schema[c].dataType, True))
-    for c in next_cols:
-        fields.append(T.StructField(f"next_{c}", in_schema[c].dataType, True))
-    fields += [T.StructField("has_prev", T.BooleanType(), False), T.StructField("has_next", T.BooleanType(), False)]
-    out_schema = T.StructType(fields)
-
-    def shifted(values: pd.Series, periods: int, edge_value) -> pd.Series:
-        # Integers shift in the nullable Int64 dtype (vectorized); text shifts as objects.
-        out = values.astype("Int64") if pd.api.types.is_integer_dtype(values.dtype) else values.astype(object)
-        out = out.shift(periods)
-        if len(out):
-            out.iloc[0 if periods > 0 else len(out) - 1] = pd.NA if edge_value is None else edge_value
-        return out
-
-    def finish(pdf: pd.DataFrame, prev_row: dict | None, next_row: dict | None) -> pd.DataFrame:
-        keys = pdf[key].astype(object)
-        prev_key = shifted(keys, 1, prev_row[key] if prev_row else None)
-        next_key = shifted(keys, -1, next_row[key] if next_row else None)
-        has_prev = (keys == prev_key).fillna(False).astype(bool) & keys.notna()
-        has_next = (keys == next_key).fillna(False).astype(bool) & keys.notna()
-        out = pdf.copy()
-        for c in prev_cols:
-            out[f"prev_{c}"] = shifted(pdf[c], 1, prev_row[c] if prev_row else None).where(has_prev)
-        for c in next_cols:
-            out[f"next_{c}"] = shifted(pdf[c], -1, next_row[c] if next_row else None).where(has_next)
-        out["has_prev"] = has_prev
-        out["has_next"] = has_next
-        return out
-
-    def walk(batches):
-        pid = TaskContext.get().partitionId()
-        prev_row, next_row = shared.value.get(pid, (None, None))
-        pending = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            if pending is not None:
-                head = pdf.iloc[0][edge_fields].to_dict()
-                yield finish(pending, prev_row, head)
-                prev_row = pending.iloc[-1][edge_fields].to_dict()
-            pending = pdf.reset_index(drop=True)
-        if pending is not None:
-            yield finish(pending, prev_row, next_row)
-
-    return ranged.mapInPandas(walk, out_schema)
 
 
 def rank_descending(df: DataFrame, col: str, rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with a strictly greater ``col``.
 
-    Equal values share the smallest rank; NULLs rank last. A global
-    ``rank()`` window would move every row into one task. Instead the
-    distinct values with their counts are range-partitioned in descending
-    order and checkpointed; each partition's total (one number per
-    partition) gives its starting offset, and each task adds running counts
-    within its sorted slice. Ranks are then joined back by value.
+    Equal values share the smallest rank; NULLs rank last. A global ``rank()``
+    window would move every row into one task. Instead the distinct values with
+    their counts are sliced in descending order, counted up within each slice
+    from the total of the slices before it, and joined back by value.
     """
-    parts = num_partitions or _default_partitions(df)
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(col).desc_nulls_last()
-    ranged = counts.repartitionByRange(parts, order).sortWithinPartitions(order).checkpoint(eager=True)
-    totals = ranged.groupBy(F.spark_partition_id().alias("pid")).agg(F.sum("_n").alias("n")).collect()
-    sizes = {r["pid"]: int(r["n"]) for r in totals}
-    offsets, running = {}, 0
-    for pid in sorted(sizes):
-        offsets[pid] = running
-        running += sizes[pid]
-    shared = df.sparkSession.sparkContext.broadcast(offsets)
-
-    value_type = ranged.schema[col].dataType
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        seen = shared.value.get(pid, 0)
-        for pdf in batches:
-            before = pdf["_n"].cumsum() - pdf["_n"]
-            yield pd.DataFrame({col: pdf[col], rank_col: (seen + before + 1).astype("int64")})
-            seen += int(pdf["_n"].sum())
-
-    schema = T.StructType([T.StructField(col, value_type, True), T.StructField(rank_col, T.LongType(), False)])
-    ranks = ranged.mapInPandas(number, schema)
-    return df.join(ranks, df[col].eqNullSafe(ranks[col]), "left").drop(ranks[col])
+    values = _sliced(df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")), [order], num_partitions)
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)  # one row per slice
+    totals = values.groupBy(SLICE).agg(F.sum("_n").alias("_n")).select(SLICE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    greater = Window.partitionBy(SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        values.withColumn("_greater", F.coalesce(F.sum("_n").over(greater), F.lit(0)))
+        .join(F.broadcast(totals), SLICE)
+        .select(F.col(col).alias("_value"), (F.col("_start") + F.col("_greater") + 1).alias(rank_col))
+    )
+    return df.join(ranks, df[col].eqNullSafe(ranks["_value"]), "left").drop("_value")

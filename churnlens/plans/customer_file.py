@@ -298,8 +298,10 @@ def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = staged(spark, base_dir)
-    return reports.reconcile_reports(reports.all_reports(rows), rows)
+    """Publish the six reports, then check the written tables against the written staging table."""
+    store = work_store(spark, "reconciliation")
+    published = jobs.full_refresh(spark, extract(spark, base_dir), store)
+    return reports.reconcile_reports(published, jobs.read_complete(spark, store, jobs.STAGING_TABLE))
 
 
 # -- segment analytics -----------------------------------------------------

@@ -9,7 +9,9 @@ import pytest
 from churnlens.functions import mask_pii
 from churnlens.operators import reports
 from churnlens.operators.approximate import approx_distinct_customers_daily, approx_heavy_updaters
+from churnlens.plans import jobs
 from churnlens.schema import CUSTOMER_TEXT_SCHEMA
+from churnlens.sources.stores import ParquetStore
 
 
 def test_reports_add_very_large_and_very_small_amounts(spark):
@@ -39,3 +41,15 @@ def test_days_without_customer_ids_have_no_customers(spark):
     updates = spark.createDataFrame(rows, "CustomerID string, changed_at timestamp")
     assert sorted(r.customers for r in approx_distinct_customers_daily(updates).collect()) == [0, 1]
     assert [r.lines for r in approx_heavy_updaters(updates, 0.3).collect()] == [1]
+
+
+def test_reconciliation_finds_a_damaged_report_table(spark, tmp_path):
+    names = CUSTOMER_TEXT_SCHEMA.fieldNames()
+    rows = [tuple({"Churn": churn, "TotalCharges": x, "CustomerID": x, "Age": "30"}.get(n) for n in names) for churn, x in (("No", "5"), ("Yes", "7"))]
+    store = ParquetStore(str(tmp_path))
+    published = jobs.full_refresh(spark, spark.createDataFrame(rows, CUSTOMER_TEXT_SCHEMA), store)
+    staged = jobs.read_complete(spark, store, jobs.STAGING_TABLE)
+    assert all(r.balanced and r.revenue == 12 for r in reports.reconcile_reports(published, staged).collect())
+    store.write(spark.createDataFrame(published.where("report = 'churn_aggregates'").limit(1).collect(), published.schema).select(*store.read(spark, "churn_aggregates").columns), "churn_aggregates")
+    found = {r.report: r.balanced for r in reports.reconcile_reports(jobs.read_reports(spark, store), staged).collect()}
+    assert [name for name, balanced in found.items() if not balanced] == ["churn_aggregates"]

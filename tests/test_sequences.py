@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -74,10 +75,24 @@ def test_hot_key_is_spread_over_partitions(spark):
     assert max(sizes) <= 2.5 * len(rows) / 8
 
 
-def test_version_history_has_no_per_customer_window(spark, sf0001):
+def test_windows_are_never_by_customer_alone(spark, sf0001):
     from churnlens.operators.changes import customer_version_history
     from churnlens.sources import read_table
 
     df = customer_version_history(read_table(spark, sf0001, "customer_updates"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    # Besides the window over one row per slice, all are split by slice.
+    by = [re.findall(r"\], \[([^\]]*)\], \[", line)[-1:] for line in windows]
+    assert windows and all("_slice" in line for line in windows)
+    assert all("_slice" in keys[0] for keys in by if keys and "CustomerID" in keys[0])
+
+
+def test_neighbors_and_ranks_survive_other_partitions(spark):
+    df = spark.createDataFrame(generated_rows(n=1500), "k string, t long, s long, v string")
+    linked = with_neighbors(df, "k", ["t", "s"], prev_cols=["s"], num_partitions=9)
+    ranked = rank_descending(df, "t", "r", num_partitions=9)
+    for out in (linked, ranked):
+        expected = sorted(map(repr, out.collect()))
+        assert sorted(map(repr, out.coalesce(2).collect())) == expected
+        assert sorted(map(repr, out.limit(0).union(out).collect())) == expected
