@@ -26,19 +26,37 @@ class PartCounts(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.automaton, self.unknown = vocabulary.automaton, vocabulary.unknown_score
+        self.single = frozenset(piece for piece in vocabulary.scores if len(piece) == 1)
 
     def __missing__(self, part: str) -> int:
+        out = self[part] = self.count(part) if self.single.issuperset(part) else self.count_with_bytes(part)
+        return out
+
+    def count(self, part: str) -> int:
+        """For parts whose every character is a piece, so that some piece ends at each."""
+        scores, counts = [0.0], [0]
+        for last, (length, _, score) in self.automaton.iter(part):
+            start = last + 1 - length
+            total = scores[start] + score
+            if last + 1 == len(scores):
+                scores.append(total)
+                counts.append(counts[start] + 1)
+            elif total > scores[-1]:
+                scores[-1], counts[-1] = total, counts[start] + 1
+        return counts[-1]
+
+    def count_with_bytes(self, part: str) -> int:
+        """For parts with characters that may have to be spelled in bytes."""
         scores, counts = [0.0] + [None] * len(part), [0] * (len(part) + 1)
         ended = 0
 
         def close(upto: int) -> None:
             """A character that is no piece by itself may also be spelled in bytes."""
             for end in range(ended + 1, upto + 1):
-                if part[end - 1] not in single and (scores[end] is None or scores[end - 1] + self.unknown > scores[end]):
+                if part[end - 1] not in self.single and (scores[end] is None or scores[end - 1] + self.unknown > scores[end]):
                     scores[end] = scores[end - 1] + self.unknown
                     counts[end] = counts[end - 1] + len(part[end - 1].encode())
 
-        single = {c for c in part if c in self.automaton}
         for last, (length, _, score) in self.automaton.iter(part):
             if last > ended:
                 close(last)
@@ -48,7 +66,6 @@ class PartCounts(dict):
             if scores[end] is None or total > scores[end]:
                 scores[end], counts[end] = total, counts[end - length] + 1
         close(len(part))
-        self[part] = counts[-1]
         return counts[-1]
 
 
