@@ -90,3 +90,17 @@ def rank_descending(df: DataFrame, col: str, rank_col: str = "rank", num_partiti
         .select(F.col(col).alias("_value"), (F.col("_start") + F.col("_greater") + 1).alias(rank_col))
     )
     return df.join(ranks, df[col].eqNullSafe(ranks["_value"]), "left").drop("_value")
+
+
+def number_rows(df: DataFrame, order: list[Column], col: str = "number", num_partitions: int | None = None) -> DataFrame:
+    """Add ``col``: each row's place in ``order``, from 1.
+
+    Rows are numbered within contiguous slices of the order, each from the number
+    of rows in the slices before it, so no task holds them all. Rows that tie in
+    every column of ``order`` are numbered in any order.
+    """
+    rows = _sliced(df, order, num_partitions)
+    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)  # one row per slice
+    starts = rows.groupBy(SLICE).agg(F.count(F.lit(1)).alias("_n")).select(SLICE, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    return rows.withColumn("_within", within).join(F.broadcast(starts), SLICE).select(*df.columns, (F.col("_start") + F.col("_within")).alias(col))

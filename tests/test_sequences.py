@@ -8,7 +8,7 @@ import re
 import pandas as pd
 import pytest
 
-from churnlens.operators.sequences import rank_descending, with_neighbors
+from churnlens.operators.sequences import number_rows, rank_descending, with_neighbors
 
 
 def generated_rows(seed=3, n=4000):
@@ -96,3 +96,12 @@ def test_neighbors_and_ranks_survive_other_partitions(spark):
         expected = sorted(map(repr, out.collect()))
         assert sorted(map(repr, out.coalesce(2).collect())) == expected
         assert sorted(map(repr, out.limit(0).union(out).collect())) == expected
+
+
+def test_rows_are_numbered_in_order_across_slices(spark):
+    rows = [(i * 7 % 50, i) for i in range(200)] + [(None, 200)]
+    df = spark.createDataFrame(rows, "v int, id int")
+    found = {r.id: r.number for r in number_rows(df, [F.col("v").desc_nulls_last(), F.col("id")], num_partitions=6).collect()}
+    expected = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert found == {i: n for n, (_, i) in enumerate(expected, 1)}
+    assert number_rows(df.limit(0), [F.col("id")]).count() == 0
