@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import benchmark_overlap as overlap
-from churnlens.llm import digest_index, languages, license_scan, line_alignment, repeated_passages, sampled_segmentations, similar_documents, token_counts, url_rules
+from churnlens.llm import digest_index, importance_sampling, languages, license_scan, line_alignment, ranked_search, repeated_passages, sampled_segmentations, similar_documents, token_counts, token_files, url_rules
 from churnlens.llm.license_notices import NOTICES
 from churnlens.llm.vocabulary import default_model, read_vocabulary
 from churnlens.sources import new_work_dir
@@ -91,3 +93,22 @@ def aligned_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices that documents carry, with how much of the known wording is there."""
     return license_scan.scan_licenses(_table(spark, base_dir, "documents"), spark.createDataFrame(NOTICES, "license string, text string"))
+
+
+def documents_like_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    path = new_work_dir(spark, "search-index")
+    ranked_search.write_index(_table(spark, base_dir, "documents"), path)
+    return ranked_search.search(spark, path, _table(spark, base_dir, "benchmark"))
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's token IDs lie in the token files, with their checksum as read back."""
+    path = new_work_dir(spark, "token-ids")
+    token_files.write_tokens(_table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return token_files.read_checksums(spark, path)
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their wording is like the benchmark's."""
+    return importance_sampling.sample_by_importance(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

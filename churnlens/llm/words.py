@@ -62,8 +62,8 @@ class Words:
         return out
 
 
-def split_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words:
-    """Words between white space of each text; a null text has none."""
+def split_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False, between: np.ndarray = WHITE) -> Words:
+    """Words between white space, or other ASCII bytes flagged in ``between``, of each text; a null text has none."""
     closed = pc.binary_join_element_wise(pc.fill_null(texts, ""), "", "\n")
     if isinstance(closed, pa.ChunkedArray):
         closed = closed.combine_chunks()
@@ -72,7 +72,7 @@ def split_words(texts: pa.ChunkedArray | pa.Array, lower: bool = False) -> Words
     data = np.frombuffer(wide.buffers()[2] or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
     if lower:
         data = LOWER[data]
-    edge = np.flatnonzero(np.diff(WHITE[data], prepend=True))
+    edge = np.flatnonzero(np.diff(between[data], prepend=True))
     starts, ends = edge[0::2], edge[1::2]
     return Words(data, starts, ends, np.searchsorted(starts, offsets - offsets[0]))
 
