@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.buckets import tenure_bucket
 from churnlens.functions.cleaning import clean_customer_lines, fill_missing_text, is_missing, pseudonymize, pseudonymize_id
 from churnlens.functions.parsing import parse_double, parse_int
-from churnlens.operators import batches, presentation, profiling, reports, segments
+from churnlens.operators import batches, presentation, profiling, reports, segments, survival
 from churnlens.plans import jobs
 from churnlens.sources.files import infer_csv_schema, read_csv, read_customer_csv, read_table, write_csv
 from churnlens.sources.stores import JdbcStore, ParquetStore, load_batched
@@ -153,15 +153,15 @@ def batched_load(spark: SparkSession, base_dir: str) -> DataFrame:
     driver's JVM can reach; on a cluster, pass a shared database's URL to
     :func:`churnlens.sources.stores.load_batched` instead.
     """
-    url = f"jdbc:derby:memory:churnlens_{uuid.uuid4().hex[:12]};create=true"
-    store = JdbcStore(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, max_connections=4)
+    store = embedded_database()
     load_batched(staged(spark, base_dir), store, "customer_churn_stage", batch_size=CHUNK_SIZE)
     return store.read(spark, "customer_churn_stage")
 
 
-def _derby_store(max_connections: int = 4) -> JdbcStore:
+def embedded_database(read_parts: int = 8) -> JdbcStore:
+    """A new in-memory database, read in parallel by parts of its tables."""
     url = f"jdbc:derby:memory:churnlens_{uuid.uuid4().hex[:12]};create=true"
-    return JdbcStore(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, max_connections=max_connections)
+    return JdbcStore(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, max_connections=4, read_parts=read_parts)
 
 
 def jdbc_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def jdbc_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Uses an embedded in-memory Derby database (see :func:`batched_load`).
     """
-    store = _derby_store()
+    store = embedded_database(read_parts=0)  # a report table has a few rows
     stacked = jobs.compute_reports(staged(spark, base_dir))
     for _ in range(2):
         for name, table in reports.split_reports(stacked).items():
@@ -179,7 +179,7 @@ def jdbc_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def jdbc_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the customer file into a database table and read the whole table back over JDBC."""
-    store = _derby_store()
+    store = embedded_database()
     store.write(staged(spark, base_dir), jobs.STAGING_TABLE)
     return store.read(spark, jobs.STAGING_TABLE)
 
@@ -349,3 +349,8 @@ def notes_pii_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     store = work_store(spark, "masked-notes")
     store.write(segments.mask_notes(rows), jobs.STAGING_TABLE)
     return segments.notes_pii_scan(rows)
+
+
+def churn_survival_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of customers who stay beyond each month of service, per contract type."""
+    return survival.survival_curve(staged(spark, base_dir), "ContractType")

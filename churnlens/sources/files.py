@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from churnlens.schema import CUSTOMER_TEXT_SCHEMA
+from churnlens.schema import CUSTOMER_COLUMNS, CUSTOMER_TEXT_SCHEMA, REQUIRED_COLUMNS
 
 
 # Timestamp text written to CSV: ISO 8601 with microseconds and the UTC offset.
@@ -48,6 +48,29 @@ def read_customer_csv(spark: SparkSession, path: str, multi_line: bool = False)
     return read_csv(spark, path, CUSTOMER_TEXT_SCHEMA, multi_line=multi_line)
 
 
+def read_customer_deliveries(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
+    """Read customer files that may each have another header, every column as text.
+
+    ``paths`` has one file or folder for each delivery. Values go by column name,
+    whatever its case or place. The customer file's columns come first, then any
+    others, spelled as in the first delivery that has them; a column that a delivery
+    lacks is NULL for its lines. A delivery without ``CustomerID`` or ``Age`` raises
+    ``ValueError`` before any line is read.
+    """
+    spelled = {c.lower(): c for c in CUSTOMER_COLUMNS}
+    deliveries = []
+    for path in paths:
+        lines = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
+        lines = lines.toDF(*[spelled.setdefault(c.lower(), c) for c in lines.columns])
+        if missing := [c for c in REQUIRED_COLUMNS if c not in lines.columns]:
+            raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
+        deliveries.append(lines)
+    every = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in spelled.values()]))
+    for lines in deliveries:
+        every = every.unionByName(lines, allowMissingColumns=True)
+    return every
+
+
 def infer_csv_schema(spark: SparkSession, path: str, multi_line: bool = False) -> T.StructType:
     """Column types that schema inference gives a CSV file or folder."""
     return read_csv(spark, path, None, multi_line=multi_line).schema

@@ -8,12 +8,16 @@ driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Column that spreads a database table's rows evenly over parallel reads.
+READ_PART = "read_part"
+
 
 @dataclass(frozen=True)
 class ParquetStore:
@@ -24,11 +28,16 @@ class ParquetStore:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def write(self, df: DataFrame, table: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-        """Replace (or append to) a table, schema included, optionally partitioned by columns."""
+    def write(
+        self, df: DataFrame, table: str, mode: str = "overwrite", partition_by: list[str] | None = None, keep_others: bool = False
+    ) -> None:
+        """Replace (or append to) a table, schema included, optionally partitioned by columns.
+
+        With ``keep_others`` only the partitions that ``df`` has rows for are replaced.
+        """
         writer = df.write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         writer.parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -66,13 +75,16 @@ class JdbcStore:
     ``properties`` holds ``user``, ``password`` and ``driver``; the caller
     supplies them. ``max_connections`` caps the parallel writers (and readers)
     so a large cluster does not flood the database; ``batch_size`` bounds the
-    rows per insert statement batch.
+    rows per insert statement batch. With ``read_parts`` above 0, written tables
+    get a column that numbers that many equal parts, and are read in parallel by
+    it: a table needs no numeric key, and no frequent key makes a part large.
     """
 
     url: str
     properties: dict = field(default_factory=dict)
     max_connections: int = 8
     batch_size: int = 500
+    read_parts: int = 0
 
     def write(
         self,
@@ -87,6 +99,8 @@ class JdbcStore:
         ``partition_by`` is accepted for interface parity with the Parquet store
         and ignored: a database lays out its own tables.
         """
+        if self.read_parts:
+            df = df.withColumn(READ_PART, F.pmod(F.monotonically_increasing_id(), F.lit(self.read_parts)).cast("int"))
         writer = (
             df.write.mode(mode)
             .option("batchsize", self.batch_size)
@@ -104,23 +118,28 @@ class JdbcStore:
         upper_bound: int | None = None,
         schema: T.StructType | None = None,
     ) -> DataFrame:
-        """Read a table; with a numeric ``partition_column`` and bounds, in parallel.
+        """Read a table; with ``read_parts``, or a numeric ``partition_column`` and bounds, in parallel.
 
         Rows outside the bounds and NULL keys are still read, by the first and
         last partitions. ``schema`` is accepted for interface parity with the
         Parquet store; the database supplies the table's own schema.
         """
         props = dict(self.properties)
+        if self.read_parts and partition_column is None:
+            return self._read_ranges(spark, table, READ_PART, 0, self.read_parts).drop(READ_PART)
         if partition_column is None:
             return spark.read.jdbc(self.url, table, properties=props)
+        return self._read_ranges(spark, table, partition_column, lower_bound, upper_bound)
+
+    def _read_ranges(self, spark: SparkSession, table: str, column: str, lower: int, upper: int) -> DataFrame:
         return spark.read.jdbc(
             self.url,
             table,
-            column=partition_column,
-            lowerBound=lower_bound,
-            upperBound=upper_bound,
+            column=column,
+            lowerBound=lower,
+            upperBound=upper,
             numPartitions=self.max_connections,
-            properties=props,
+            properties=dict(self.properties),
         )
 
     def exists(self, spark: SparkSession, table: str) -> bool:
@@ -143,5 +162,4 @@ def load_batched(df: DataFrame, store: JdbcStore, table: str, batch_size: int =
     rows in JDBC batches of ``batch_size``; at most ``store.max_connections``
     writers run at once.
     """
-    target = JdbcStore(store.url, store.properties, store.max_connections, batch_size)
-    target.write(df, table, mode="overwrite", truncate=True)
+    replace(store, batch_size=batch_size).write(df, table, mode="overwrite", truncate=True)
