@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.cleaning import is_missing, pseudonymize_id, sha256_hex
 from churnlens.functions.dates import utc_month
 from churnlens.functions.parsing import parse_double
-from churnlens.operators.sequences import with_neighbors
+from churnlens.operators.sequences import with_neighbors, with_next_event
 from churnlens.schema import CHURNED, RETAINED
 
 # Sort key of delivery for files missing from the manifest: after every listed file.
@@ -222,3 +222,28 @@ def delivery_lag_distribution(updates: DataFrame, manifest: DataFrame) -> DataFr
     return lines.groupBy("source_system", lag).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("seq_no").alias("changes")
     )
+
+
+def churn_after_price_change(updates: DataFrame, days: int = 90) -> DataFrame:
+    """Customers whose monthly charge rose, fell or stayed the same, and how many of them left within ``days``.
+
+    A version counts when it and the customer's version before it are both retained
+    and have readable charges, and when the feed goes on for ``days`` after it. A
+    customer can count under several kinds of change, once in each.
+    """
+    span = days * 86_400_000_000
+    versions = distinct_changes(updates, ["CustomerID", "changed_at", "Churn", "MonthlyCharges"]).select(
+        "CustomerID", "seq_no", F.unix_micros("changed_at").alias("_at"), "Churn", parse_double("MonthlyCharges").alias("_charge")
+    )
+    linked = with_neighbors(versions, "CustomerID", ["_at", "seq_no"], prev_cols=["Churn", "_charge"])
+    followed = with_next_event(linked, "CustomerID", ["_at", "seq_no"], F.col("Churn") == CHURNED, ["_at"])
+    newest = updates.select(F.unix_micros(F.max("changed_at"))).scalar()
+    rise = F.col("_charge") - F.col("prev__charge")
+    kind = F.when(rise > 0, "rise").when(rise < 0, "fall").when(rise == 0, "same")
+    per_customer = (
+        followed.where((F.col("Churn") == RETAINED) & (F.col("prev_Churn") == RETAINED) & (F.col("_at") + span <= newest) & kind.isNotNull())
+        .groupBy(kind.alias("price_change"), "CustomerID")
+        .agg(F.max(F.coalesce(F.col("event__at") <= F.col("_at") + span, F.lit(False))).alias("_left"))
+    )
+    counts = per_customer.groupBy("price_change").agg(F.count(F.lit(1)).alias("customers"), F.count_if("_left").alias("churned"))
+    return counts.withColumn("churn_share", F.col("churned") / F.col("customers"))

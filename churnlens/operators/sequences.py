@@ -71,6 +71,34 @@ def with_neighbors(
     )
 
 
+def with_next_event(
+    df: DataFrame, key: str, order: list[str], event: Column, cols: list[str], num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``event_<c>`` for each of ``cols``: its value in the key's next row, in ``order``, for which ``event`` holds.
+
+    NULL when no later row of the key is an event, or when the key is NULL. The next
+    event may lie any number of slices further on; a table with one row per slice
+    tells each slice the first event that its last key has in those after it.
+    """
+    rows = _sliced(df.withColumn("_event", F.when(event, F.struct(*cols))), [F.col(c) for c in [key, *order]], num_partitions)
+    earliest = F.min(F.when(F.col("_event").isNotNull(), F.struct(key, *order, "_event")))
+    edges = rows.groupBy(SLICE).agg(F.min(key).alias("_first"), F.max(key).alias("_last"), earliest.alias("_hit"))
+    onward = Window.partitionBy("_first").orderBy(F.col(SLICE).desc())  # one row per slice; so is the next
+    by_slice = Window.orderBy(SLICE)
+    own_hit = F.when(F.col("_hit")[key] == F.col("_first"), F.col("_hit._event"))
+    edges = edges.withColumn("_onward", F.last(own_hit, ignorenulls=True).over(onward.rowsBetween(Window.unboundedPreceding, 0))).select(
+        SLICE, "_last", F.lead(F.struct("_first", "_onward")).over(by_slice).alias("_next")
+    )
+    carried = edges.select(SLICE, F.when(F.col("_next._first") == F.col("_last"), F.col("_last")).alias("_key"), F.col("_next._onward").alias("_carried"))
+    backwards = Window.partitionBy(SLICE, key).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    spread = rows.repartitionByRange(num_partitions or _partitions(df), SLICE)
+    found = F.coalesce("_within", F.when(F.col("_key") == F.col(key), F.col("_carried")))
+    linked = spread.withColumn("_within", F.last("_event", ignorenulls=True).over(backwards)).join(F.broadcast(carried), SLICE).withColumn(
+        "_found", F.when(F.col(key).isNotNull(), found)
+    )
+    return linked.select(*df.columns, *[F.col("_found")[c].alias(f"event_{c}") for c in cols])
+
+
 def rank_descending(df: DataFrame, col: str, rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with a strictly greater ``col``.
 

@@ -10,17 +10,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import approximate, changes, deltas, modeling
+from churnlens.operators import activity, approximate, changes, deltas, modeling
 from churnlens.plans import incremental, jobs
 from churnlens.plans.customer_file import extract, staged, work_store
+from churnlens.sources import feed
 from churnlens.sources.files import read_table
 from churnlens.sources.workspace import new_work_dir
+from churnlens.streaming import run_to_completion
 
 UPDATES = "customer_updates"
 MANIFEST = "delta_manifest"
 
 # Point in time for the as-of state, and the month ends of the snapshot report.
 STATE_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+# The feed position that the example consumer has finished.
+LAST_FINISHED_FILE = 3
 SNAPSHOT_FIRST_MONTH_END = dt.date(2026, 1, 31)
 SNAPSHOT_LAST_MONTH_END = dt.date(2026, 6, 30)
 
@@ -71,6 +75,18 @@ def resent_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.resent_changes(updates(spark, base_dir))
 
 
+def churn_after_price_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return changes.churn_after_price_change(updates(spark, base_dir))
+
+
+def active_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store one summary a day, then answer every calendar month and quarter from the stored summaries."""
+    store = work_store(spark, "activity")
+    store.write(activity.daily_activity(updates(spark, base_dir)), "daily_activity")
+    days = store.read(spark, "daily_activity")
+    return activity.active_and_returning(days, activity.calendar_ranges(days))
+
+
 # -- delta files -----------------------------------------------------------
 
 
@@ -116,6 +132,13 @@ def daily_refresh_with_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.daily_refresh_with_deltas(spark, updates(spark, base_dir), manifest(spark, base_dir), store)
 
 
+def report_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The churn report of every past daily run, written as a table with one partition a run."""
+    store = work_store(spark, "report-history")
+    jobs.ingest(extract(spark, base_dir), store)
+    return incremental.backfill_report_history(spark, updates(spark, base_dir), manifest(spark, base_dir), store)
+
+
 def customer_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return deltas.customer_state_as_of(staged(spark, base_dir), updates(spark, base_dir), STATE_AS_OF)
 
@@ -126,6 +149,16 @@ def month_end_churn_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def delta_feed_resume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the delta feed, then copy it by a stream that starts after file 3 and goes on from its checkpoint."""
+    work = new_work_dir(spark, "feed")
+    feed.publish_feed(updates(spark, base_dir), manifest(spark, base_dir), f"{work}/feed")
+    lines = feed.stream_feed(spark, f"{work}/feed", after=LAST_FINISHED_FILE)
+    copy = lines.writeStream.option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
+    run_to_completion(copy.format("parquet").start(f"{work}/copy"))
+    return spark.read.schema(lines.schema).parquet(f"{work}/copy")
+
+
 # -- approximate statistics ------------------------------------------------
 
 

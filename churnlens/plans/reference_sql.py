@@ -485,7 +485,8 @@ HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM customer_updates)"""
 
 STREAMED_HISTORY_SQL = f"""
 SELECT seq_no, changed_at, {_CLEAN_RECORD}
-FROM (SELECT DISTINCT ON (seq_no) * FROM customer_updates ORDER BY seq_no, file_name)"""
+FROM (SELECT DISTINCT ON (seq_no) u.* FROM customer_updates u LEFT JOIN delta_manifest m USING (file_name)
+      ORDER BY seq_no, m.delivered_at NULLS LAST, file_name)"""
 
 DAILY_CHANGE_COUNTS_SQL = f"""
 SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day, COUNT(DISTINCT seq_no) AS changes,
@@ -502,6 +503,68 @@ SELECT Churn, {_MEASURE_SQL['Total_Customers']} AS Total_Customers, {_MEASURE_SQ
 FROM latest GROUP BY Churn"""
 
 
+CUSTOMERS_STAYING_SQL = _with(STAGED_CTE) + f"""
+, months AS (
+  SELECT ContractType, tenure, COUNT(*) AS n, COUNT(*) FILTER (WHERE Churn = 'Yes') AS churned
+  FROM (SELECT ContractType, Churn, {_int('Tenure')} AS tenure FROM staged WHERE Churn IN ('Yes', 'No'))
+  WHERE tenure >= 0 GROUP BY ContractType, tenure),
+risk AS (
+  SELECT a.ContractType, a.tenure, CAST(SUM(b.n) AS BIGINT) AS at_risk, a.churned
+  FROM months a JOIN months b ON a.ContractType IS NOT DISTINCT FROM b.ContractType AND b.tenure >= a.tenure
+  GROUP BY a.ContractType, a.tenure, a.churned)
+SELECT a.ContractType, a.tenure, a.at_risk, a.churned, product(1 - b.churned / b.at_risk) AS survival
+FROM risk a JOIN risk b ON a.ContractType IS NOT DISTINCT FROM b.ContractType AND b.tenure <= a.tenure
+GROUP BY a.ContractType, a.tenure, a.at_risk, a.churned"""
+
+LEAVERS_BY_PRICE_CHANGE_SQL = _with(VERSIONS_CTE) + f"""
+, c AS (SELECT CustomerID, seq_no, changed_at, Churn, {_dbl('MonthlyCharges')} AS charge FROM v),
+p AS (SELECT *, lag(Churn) OVER w AS prev_churn, lag(charge) OVER w AS prev_charge
+      FROM c WINDOW w AS (PARTITION BY CustomerID ORDER BY changed_at, seq_no)),
+q AS (SELECT *, CASE WHEN charge > prev_charge THEN 'rise' WHEN charge < prev_charge THEN 'fall' ELSE 'same' END AS price_change
+      FROM p WHERE Churn = 'No' AND prev_churn = 'No' AND charge IS NOT NULL AND prev_charge IS NOT NULL
+        AND changed_at <= (SELECT MAX(changed_at) FROM customer_updates) - INTERVAL 2160 HOURS),
+left_soon AS (
+  SELECT DISTINCT q.price_change, q.CustomerID FROM q JOIN c ON c.CustomerID = q.CustomerID AND c.Churn = 'Yes'
+   AND (c.changed_at > q.changed_at OR (c.changed_at = q.changed_at AND c.seq_no > q.seq_no))
+   AND c.changed_at <= q.changed_at + INTERVAL 2160 HOURS)
+SELECT q.price_change, COUNT(DISTINCT q.CustomerID) AS customers, COUNT(DISTINCT l.CustomerID) AS churned,
+       COUNT(DISTINCT l.CustomerID) / COUNT(DISTINCT q.CustomerID) AS churn_share
+FROM q LEFT JOIN left_soon l ON l.price_change = q.price_change AND l.CustomerID = q.CustomerID
+GROUP BY q.price_change"""
+
+CHURN_REPORT_OF_EACH_RUN_SQL = _with(STAGED_CTE, FILE_CHECKS_CTE, HISTORY_CTE) + f"""
+, runs AS (SELECT DISTINCT CAST(timezone('UTC', delivered_at) AS DATE) AS run_date FROM delta_manifest),
+sent AS (SELECT h.*, CAST(timezone('UTC', m.delivered_at) AS DATE) AS day FROM hist h JOIN delta_manifest m USING (file_name)),
+latest AS (
+  SELECT DISTINCT ON (r.run_date, s.CustomerID) r.run_date, s.CustomerID, Churn, Tenure, MonthlyCharges, TotalCharges
+  FROM runs r JOIN sent s ON s.day <= r.run_date WHERE s.CustomerID <> sha256('Unknown')
+  ORDER BY r.run_date, s.CustomerID, s.changed_at DESC, s.seq_no DESC),
+first_run AS (SELECT CustomerID, MIN(run_date) AS run_date FROM latest GROUP BY CustomerID),
+extract_rows AS (SELECT DISTINCT CustomerID, {_STATE_RECORD} FROM staged),
+rows AS (
+  SELECT run_date, Churn, Tenure, MonthlyCharges, TotalCharges FROM latest
+  UNION ALL
+  SELECT r.run_date, x.Churn, x.Tenure, x.MonthlyCharges, x.TotalCharges
+  FROM extract_rows x LEFT JOIN first_run f ON f.CustomerID = x.CustomerID
+  JOIN runs r ON f.run_date IS NULL OR r.run_date < f.run_date)
+SELECT run_date, Churn, {', '.join(f'{_MEASURE_SQL[m]} AS {m}' for m in REPORT_DEFINITIONS['churn_aggregates'][1])}
+FROM rows GROUP BY run_date, Churn"""
+
+SILENCES_SQL = f"""
+WITH d AS (SELECT DISTINCT CustomerID, changed_at FROM customer_updates WHERE NOT {_missing('CustomerID')}),
+n AS (SELECT *, lead(changed_at) OVER (PARTITION BY CustomerID ORDER BY changed_at) AS next_at FROM d)
+SELECT sha256(CustomerID) AS CustomerID, changed_at AS silent_since, next_at AS silent_until FROM n
+WHERE coalesce(next_at, (SELECT MAX(changed_at) FROM customer_updates)) >= changed_at + INTERVAL 1440 HOURS"""
+
+FEED_AFTER_THIRD_FILE_SQL = """
+SELECT p.feed_position, u.seq_no, u.file_name, u.changed_at, u.CustomerID, u.Age, u.Gender, u.Tenure, u.MonthlyCharges,
+       u.ContractType, u.InternetService, u.TotalCharges, u.TechSupport, u.Churn, u.Email, u.Region
+FROM customer_updates u JOIN (
+  SELECT file_name, row_number() OVER (ORDER BY delivered_at, file_name) AS feed_position FROM delta_manifest) p
+  ON p.file_name = u.file_name
+WHERE p.feed_position > 3"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     **CHURN_REPORT_SQL,
     "segment_report": REGION_CONTRACT_REPORT_SQL,
@@ -544,7 +607,10 @@ REFERENCE_SQL: dict[str, str] = {
     "tenure_distribution": TENURE_MONTH_COUNTS_SQL,
     "shared_email_customers": SHARED_ADDRESSES_SQL,
     "notes_pii_scan": NOTES_WITH_CONTACTS_SQL,
+    "churn_survival_curve": CUSTOMERS_STAYING_SQL,
     "customer_version_history": VERSION_INTERVALS_SQL,
+    "churn_after_price_change": LEAVERS_BY_PRICE_CHANGE_SQL,
+    "report_history_backfill": CHURN_REPORT_OF_EACH_RUN_SQL,
     "churn_transitions_monthly": MONTHLY_CHURN_TRANSITIONS_SQL,
     "out_of_order_updates": LATE_LINES_SQL,
     "churned_revenue_monthly": CHURN_REVENUE_BY_MONTH_SQL,
@@ -561,6 +627,8 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_state_as_of": STATE_BEFORE_APRIL_SQL,
     "month_end_churn_snapshot": MONTH_END_CHURN_COUNTS_SQL,
     "approx_heavy_updaters": HEAVY_UPDATERS_SQL,
+    "delta_feed_resume": FEED_AFTER_THIRD_FILE_SQL,
+    "silent_customers_stream": SILENCES_SQL,
     "stream_delta_ingest": STREAMED_HISTORY_SQL,
     "daily_update_counts_stream": DAILY_CHANGE_COUNTS_SQL,
     "stream_churn_report": LATEST_RECORD_CHURN_REPORT_SQL,

@@ -16,9 +16,6 @@ from frames import compare, duckdb_rows
 # Plan functions whose name differs from the query name.
 RENAMED = {"tenure_bucket": customer_file.tenure_bucket_query, "is_missing": customer_file.is_missing_flags}
 
-# Disagreeing copies of one change may be kept in arrival order by streams only.
-ORDER_DEPENDENT_ON_ODD = {"stream_delta_ingest"}
-
 
 def plan_function(name):
     if name in RENAMED:
@@ -39,8 +36,6 @@ def folders():
 @pytest.mark.parametrize("folder", folders())
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
 def test_query_matches_reference(spark, name, folder):
-    if folder == "odd" and name in ORDER_DEPENDENT_ON_ODD:
-        pytest.skip("copies of a change disagree in this folder")
     base = str(data_root() / folder)
     df = plan_function(name)(spark, base)
     rows = df.collect()
