@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--landing", required=True)
     stream.add_argument("--history", required=True)
     stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--manifest", help="delivery times, which decide between differing copies of a change")
     stream.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     stream.add_argument("--continuous", action="store_true", help="keep running instead of stopping when drained")
 
@@ -78,7 +79,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream-ingest":
         lines = read_delta_stream(spark, args.landing, fmt=args.format)
         trigger = {"processingTime": "1 minute"} if args.continuous else None
-        run_to_completion(start_delta_ingest(lines, args.history, args.checkpoint, trigger))
+        manifest = _read(spark, args.manifest, args.format, MANIFEST_SCHEMA) if args.manifest else None
+        run_to_completion(start_delta_ingest(lines, args.history, args.checkpoint, trigger, manifest))
     return 0
 
 

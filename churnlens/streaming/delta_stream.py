@@ -17,7 +17,7 @@ state lives on local disk rather than on the executor heap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,24 +52,42 @@ def start_delta_ingest(
     history_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    manifest: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append cleaned, pseudonymized changes to ``history_dir``, each ``seq_no`` once.
+    """Add cleaned, pseudonymized changes to ``history_dir``; read them with ``read_delta_history``.
 
-    Deduplication by ``seq_no`` uses the state store, so a change re-sent days
-    later, in a later run, is still dropped. The Parquet file sink commits
-    each micro-batch exactly once through its metadata log.
+    Copies of a change can differ. The state store keeps, for each ``seq_no``, the
+    copy whose file was delivered first by ``manifest`` (files not listed there come
+    last; equal ones go by file name), whatever order the files are read in. A
+    micro-batch writes the changes it touched to a folder of its own, so running it
+    again after a stop replaces them.
     """
-    cleaned = clean_customer_lines(lines).select("seq_no", "changed_at", *RECORD_COLUMNS)
-    deduped = cleaned.dropDuplicates(["seq_no"])
-    writer = (
-        deduped.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", history_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    cleaned = clean_customer_lines(lines).select("seq_no", "file_name", "changed_at", *RECORD_COLUMNS)
+    delivered = F.lit(None).cast("bigint")
+    if manifest is not None:
+        cleaned = cleaned.join(manifest.select("file_name", F.unix_micros("delivered_at").alias("_delivered")), "file_name", "left")
+        delivered = F.col("_delivered")
+    first = cleaned.groupBy("seq_no").agg(F.min(_first_delivered(delivered)).alias("_copy")).select("seq_no", "_copy.*")
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{history_dir}/batch={epoch}")
+
+    writer = first.writeStream.outputMode("update").foreachBatch(add).option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger)
 
 
+def _first_delivered(delivered: Column) -> Column:
+    """A change's copy, least for the file delivered first."""
+    return F.struct(F.coalesce(delivered, F.lit(2**63 - 1)).alias("_delivered"), "file_name", "changed_at", *RECORD_COLUMNS)
+
+
+def read_delta_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The changes ingested so far, one row per ``seq_no``: a later micro-batch may have found an earlier copy."""
+    copies = spark.read.parquet(history_dir)
+    first = copies.groupBy("seq_no").agg(F.min(_first_delivered(F.col("_delivered"))).alias("_copy"))
+    return first.select("seq_no", "_copy.*").select("seq_no", "changed_at", *RECORD_COLUMNS)
+
+
 def start_daily_update_counts(
     lines: DataFrame,
     output_dir: str,
@@ -128,6 +146,55 @@ def start_churn_report(
     return _start(writer, trigger)
 
 
+#: Lines without a customer ID still move the feed's clock; they are spread over so many sessions at a time.
+_CLOCKS = 64
+
+
+def start_silent_customers(
+    lines: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    days: int = 60,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Report each customer who goes ``days`` days without a change, once for each silence.
+
+    A session of a customer's changes ends when none follows within that time. It is
+    a silence as soon as the feed's latest change, of any customer, is that much
+    later. The state store has one row for each session, so a late line can still
+    join two of them or move an end. After every micro-batch the silences known by
+    then replace ``output_dir``: ``CustomerID`` (digest), ``silent_since`` and
+    ``silent_until``, the customer's next change if there is one. For customers with
+    very many changes set
+    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``, which
+    merges sessions before they are shuffled.
+    """
+    gap = F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    clock = F.pmod(F.xxhash64("seq_no"), F.lit(_CLOCKS)).cast("string")
+    sessions = (
+        lines.select("changed_at", F.when(~is_missing("CustomerID"), sha256_hex("CustomerID")).alias("CustomerID"), F.when(is_missing("CustomerID"), clock).alias("clock"))
+        .groupBy(F.session_window("changed_at", f"{int(days) * 24} hours").alias("w"), "CustomerID", "clock")
+        .agg(F.max("changed_at").alias("last_change"))
+        .select("CustomerID", F.col("w.start").alias("first_change"), "last_change")
+    )
+
+    def publish(batch: DataFrame, _epoch: int) -> None:
+        known = batch.persist()
+        latest = known.agg(F.max("last_change").alias("latest"))
+        following = F.lead("first_change").over(Window.partitionBy("CustomerID").orderBy("first_change"))  # a few sessions each
+        silences = (
+            known.where(F.col("CustomerID").isNotNull())
+            .withColumn("silent_until", following)
+            .join(F.broadcast(latest), F.col("last_change") + gap <= F.col("latest"))
+            .select("CustomerID", F.col("last_change").alias("silent_since"), "silent_until")
+        )
+        silences.write.mode("overwrite").parquet(output_dir)
+        known.unpersist()
+
+    writer = sessions.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    return _start(writer, trigger)
+
+
 def start_windowed_counts(
     lines: DataFrame,
     output_dir: str,

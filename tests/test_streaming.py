@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from churnlens.operators.reports import churn_aggregates
 from churnlens.schema import DELTA_LINE_SCHEMA
 from churnlens.sources import read_table
 from churnlens.streaming import (
+    read_delta_history,
     read_delta_stream,
     run_to_completion,
     start_churn_report,
     start_daily_update_counts,
     start_delta_ingest,
+    start_silent_customers,
 )
+from frames import compare
 
 
 def land(updates, files, landing):
@@ -49,8 +53,8 @@ def test_ingest_restart_and_batching(spark, sf0001, scratch):
     land(updates, files[half:], str(work / "b_land"))
     run(spark, start_delta_ingest, str(work / "b_land"), str(work / "b_out"), str(work / "b_ck"), 2)
 
-    a = spark.read.parquet(str(work / "a_out"))
-    b = spark.read.parquet(str(work / "b_out"))
+    a = read_delta_history(spark, str(work / "a_out"))
+    b = read_delta_history(spark, str(work / "b_out"))
     n_changes = updates.select("seq_no").distinct().count()
     assert a.count() == b.count() == n_changes
     assert a.select("seq_no").distinct().count() == n_changes
@@ -76,7 +80,8 @@ def test_daily_counts_and_churn_report_match_batch(spark, sf0001, scratch):
         F.max(F.struct("changed_at", "seq_no", "Churn", "Tenure", "MonthlyCharges", "TotalCharges")).alias("_s")
     )
     expected = churn_aggregates(latest.select("CustomerID", "_s.*"))
-    assert sorted_rows(spark.read.parquet(str(work / "churn"))) == sorted_rows(expected)
+    got = spark.read.parquet(str(work / "churn"))
+    assert not compare(got.columns, got.collect(), expected.columns, expected.collect())  # sums of doubles depend on row order
 
 
 def test_ingest_reads_csv_delta_files(spark, sf0001, scratch):
@@ -90,6 +95,43 @@ def test_ingest_reads_csv_delta_files(spark, sf0001, scratch):
     out, ckpt = str(Path(scratch) / "csv_out"), str(Path(scratch) / "csv_ck")
     run_to_completion(start_delta_ingest(read_delta_stream(spark, landing, fmt="csv"), out, ckpt))
     expected = updates.filter(F.col("file_name").isin(*files[:3])).select("seq_no", "changed_at").distinct()
-    got = spark.read.parquet(out)
+    got = read_delta_history(spark, out)
     assert got.count() == expected.select("seq_no").distinct().count()
     assert sorted_rows(got.select("seq_no", "changed_at")) == sorted_rows(expected)
+
+
+def change(seq_no, file_name, day, customer, churn="No"):
+    """A made-up delta line; days count from 1 January 2026."""
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+    return (seq_no, file_name, at, customer, "30", "Female", "5", "70.0", "One-Year", "DSL", "350.0", "Yes", churn, None, "Central")
+
+
+def test_the_copy_delivered_first_holds_in_any_order(spark, scratch):
+    day = lambda n: dt.datetime(2026, 1, n, tzinfo=dt.timezone.utc)
+    manifest = spark.createDataFrame([("late", day(9)), ("early", day(2)), ("also early", day(2))], "file_name string, delivered_at timestamp")
+    copies = {"unlisted": "1", "late": "2", "early": "3", "also early": "4"}
+    for i, order in enumerate([list(copies), list(copies)[::-1]]):
+        landing, out, ckpt = (f"{scratch}/{i}{x}" for x in ("land", "out", "ck"))
+        for name in order:
+            spark.createDataFrame([change(1, name, 0, "7", copies[name])], DELTA_LINE_SCHEMA).write.mode("append").parquet(landing)
+            lines = read_delta_stream(spark, landing)
+            run_to_completion(start_delta_ingest(lines, out, ckpt, manifest=manifest))
+        assert [r.Churn for r in read_delta_history(spark, out).collect()] == ["4"]
+
+
+def test_silences_are_reported_while_running_and_corrected_by_late_lines(spark, scratch):
+    waves = [
+        ([change(1, "a", 0, "1"), change(2, "a", 30, "2"), change(3, "a", 59, "2")], {}),
+        ([change(4, "b", 60, None)], {("1", 0): None}),  # a line without an ID still shows how far the feed has come
+        ([change(5, "c", 100, "1"), change(1, "c", 0, "1")], {("1", 0): 100}),
+        ([change(6, "d", 41, "1"), change(7, "d", 119, "3")], {("2", 59): None}),  # late: 0, 41 and 100 leave no gap
+        ([change(8, "e", 220, "")], {("2", 59): None, ("1", 100): None, ("3", 119): None}),
+    ]
+    names = {r[0]: n for n in "123" for r in spark.createDataFrame([(n,)], "c string").select(pseudonymize_id("c")).collect()}
+    number = lambda at: at and (at.replace(tzinfo=dt.timezone.utc) - dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).days
+    for rows, expected in waves:
+        spark.createDataFrame(rows, DELTA_LINE_SCHEMA).write.mode("append").parquet(f"{scratch}/land")
+        run_to_completion(start_silent_customers(read_delta_stream(spark, f"{scratch}/land"), f"{scratch}/out", f"{scratch}/ck"))
+        found = spark.read.parquet(f"{scratch}/out").collect()
+        assert {(names[r.CustomerID], number(r.silent_since)): number(r.silent_until) for r in found} == expected
+        assert len(found) == len(expected)
