@@ -4,7 +4,8 @@ A document can only have a partner if most of its shingles occur elsewhere. A
 sketch of the corpus (``sketches``) tells which may; documents with too many
 shingles of their own drop out at once. The others, one for each distinct set,
 are brought together where they share one of the few shingles that a partner
-can't avoid. Each such block gets a signature tree: leaves are documents, nodes
+can't avoid. As similar sets have similar sizes, such a block is cut by size. Each
+part gets a signature tree: leaves are documents, nodes
 hold the combined token bitmap and the size range of what is below them. Walking
 two nodes at a time, a pair of nodes is dropped when its largest possible
 overlap is too small. What is left is compared exactly, unless earlier links
@@ -14,6 +15,7 @@ already connect it.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -150,19 +152,33 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, chunk_b
     answers = merge_sketches(chunks.applyInArrow(sketch, ANSWER), layout)
     sets = chunks.cogroup(answers.groupBy("chunk")).applyInArrow(describe, SETS).checkpoint()
     maybe = sets.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-    classes = maybe.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    probes = maybe.select("set_key", "doc_id", "probes").join(classes, ["set_key", "doc_id"]).select("doc_id", F.explode("probes").alias("probe"))
+    classes = maybe.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("class_size"))
+    probes = maybe.select("set_key", "doc_id", "probes").join(classes.drop("class_size"), ["set_key", "doc_id"]).select("doc_id", F.explode("probes").alias("probe"))
     holders = probes.groupBy("probe").agg(F.min("doc_id").alias("first_doc"))
     met = probes.join(holders, "probe").where("doc_id > first_doc").select("doc_id", "first_doc")
-    blocks = connected_components(met).select(F.col("id").alias("doc_id"), F.col("component").alias("block")).checkpoint()
+    met_sets = connected_components(met).select(F.col("id").alias("doc_id"), F.col("component").alias("block")).join(classes, "doc_id")
+    blocks = _cut_by_size(met_sets, percent).checkpoint()
     links = _links(docs.join(blocks, "doc_id"), blocks, size, percent, tile_docs)
     components = connected_components(links).select(F.col("id").alias("first_id"), "component")
-    named = classes.withColumnRenamed("doc_id", "first_id").join(components, "first_id", "left")
+    named = classes.select("set_key", F.col("doc_id").alias("first_id")).join(components, "first_id", "left")
     return sets.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id")
     )
 
 
+def _cut_by_size(members: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``block``, with each block cut into steps of set size.
+
+    Two linked sets differ in size by less than one step, so each set goes to its
+    own step and the next, and every possible link is within one of them. Steps are
+    a little wider than they have to be, for rounding. Those with one set drop out.
+    """
+    step = F.floor(F.log("class_size") / (math.log(100 / percent) * 1.0001 if percent < 100 else 1.0))
+    parts = members.select("doc_id", F.explode(F.array(step, step + 1)).alias("step"), "block")
+    parts = parts.select("doc_id", F.xxhash64("block", "step").bitwiseAND(F.lit(2**63 - 1)).alias("block")).distinct()
+    return parts.join(parts.groupBy("block").count().where("count > 1").select("block"), "block", "left_semi")
+
+
 def _links(members: DataFrame, blocks: DataFrame, size: int, percent: int, tile_docs: int) -> DataFrame:
     """Links within each block: small blocks share a task, large ones are cut into pairs of tiles."""
     sizes = blocks.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / tile_docs).cast("int").alias("tiles"))
