@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     keys = _keyed(expressions).select("url", "short", "digest")
     rule = F.concat("rule_host", "rule_path")
     found = (
-        keys.join(rules, ["short", "digest"])
+        keys.join(rules.withColumnRenamed("digest", "rule_digest"), "short")
+        .where(F.col("digest") == F.col("rule_digest"))
         .groupBy("url")
         .agg(F.max(F.struct(F.length(rule).alias("length"), F.col("verdict"), rule.alias("rule"))).alias("best"))
     )
