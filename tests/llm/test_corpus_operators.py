@@ -120,6 +120,32 @@ def test_aligned_blocks_leave_the_later_document(spark):
     assert line_alignment.patience_matches([1, 2, 3, 4], [2, 9, 4, 1]) == [(1, 0), (3, 2)]
 
 
+def test_every_shared_block_is_removed(spark):
+    """Lines keep one order in all documents here, so an alignment can match all that two of them share."""
+    rng = np.random.default_rng(6)
+    pool = [f"line {i} " + "x" * int(rng.integers(1, 60)) for i in range(120)]
+    texts = [[2], [3], [2, 3, 70], [1, 2, 3]]  # lines 2 and 3 first occur apart, then together
+    texts += [[i for a in sorted(rng.choice(12, 5, replace=False)) for i in range(10 * a + rng.integers(0, 5), 10 * a + rng.integers(5, 10))] for _ in range(60)]
+    rows = spark.createDataFrame([(n, "\n".join(pool[i] for i in t)) for n, t in enumerate(texts)], "doc_id long, text string")
+    least = len(pool[2]) + len(pool[3])
+    found = {r.doc_id: (r.n_removed, r.kept_text) for r in line_alignment.remove_aligned_blocks(rows, min_chars=least).collect()}
+    for n, own in enumerate(texts):
+        gone = set()
+        for earlier in texts[:n]:
+            after, block = dict(zip(earlier, [*earlier[1:], None])), []
+            for i, following in zip(own, [*own[1:], None]):
+                block += [i] if i in after else []
+                if i not in after or following is None or after[i] != following:
+                    gone |= set(block) if sum(len(pool[x]) for x in block) >= least else set()
+                    block = []
+        assert found[n] == (len(gone), "\n".join(pool[i] for i in own if i not in gone)), n
+    assert found[3][0] == 2
+
+
+def test_repeated_lines_are_aligned_by_occurrence():
+    assert line_alignment.patience_matches([9, 1, 2, 8], [7, 1, 2, 6, 1, 2, 5]) == [(1, 1), (2, 2)]
+
+
 def test_notices_are_found_inside_text(spark, docs):
     texts = [f"some words before {text} and some more after it" for _, text in NOTICES] + [None, "licensed"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
