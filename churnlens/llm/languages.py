@@ -24,7 +24,10 @@ from churnlens.llm.words import LOWER
 BINS = 1 << 16
 UNKNOWN = "und"
 SLICE_BYTES = 2 << 20
-STEPS = 10
+#: A text's shares have settled when a step moves none of them by more.
+SETTLED = 1e-3
+#: Ends steps that rounding keeps from settling.
+MOST_STEPS = 1000
 
 _LETTERS = LOWER.copy()
 _LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 32
@@ -77,6 +80,33 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
+def settled_shares(relative: np.ndarray, size: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Expectation-maximisation from ``share`` until each text's shares settle, for each text by itself.
+
+    ``relative`` has a row of likelihoods for each word; text i has ``size[i]`` of them.
+    A text with one language left has settled already.
+    """
+    out = share.copy()
+    todo = np.flatnonzero((share > 0).sum(axis=1) > 1)
+    moving = np.zeros(len(size), dtype=bool)
+    moving[todo] = True
+    words = relative[np.repeat(moving, size)]
+    size, share, moving = size[todo], share[todo], moving[todo]
+    for _ in range(MOST_STEPS):
+        if not len(todo):
+            break
+        text, first = np.repeat(np.arange(len(todo)), size), np.cumsum(size) - size
+        part = words / np.einsum("ij,ij->i", words, share[text])[:, None]
+        after = share * np.add.reduceat(part, first, axis=0) / size[:, None]
+        out[todo[moving]] = after[moving]
+        moving &= np.abs(after - share).max(axis=1) > SETTLED
+        share = after
+        if moving.sum() < 0.8 * len(todo):  # leave out settled texts now and then: doing so copies the rest
+            words = words[moving[text]]
+            todo, size, share, moving = todo[moving], size[moving], share[moving], moving[moving]
+    return out
+
+
 def mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """Each text's share of each language, zero outside the selected set.
 
@@ -88,23 +118,21 @@ def mixtures(likelihood: np.ndarray, first: np.ndarray, penalty: float) -> np.nd
     best = likelihood.max(axis=1)
     relative = np.exp(np.maximum(likelihood - best[:, None], -500.0).astype(np.float64))
 
-    def fit(share: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
-        for _ in range(steps):
-            part = relative / np.einsum("ij,ij->i", relative, share[text])[:, None]
-            share = share * np.add.reduceat(part, first, axis=0) / size[:, None]
+    def fit(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        share = settled_shares(relative, size, share)
         return share, np.add.reduceat(np.log(np.einsum("ij,ij->i", relative, share[text])), first)
 
     full = np.full((len(first), likelihood.shape[1]), 1 / likelihood.shape[1])
     rank = np.argsort(np.argsort(-fit(full)[0], axis=1, kind="stable"), axis=1)
-    chosen, score = None, None
-    for n in range(1, likelihood.shape[1] + 1):
-        share, fitted = fit((rank < n) / n, STEPS if n > 1 else 0)
+    chosen, score = fit((rank < 1) / 1.0)
+    growing = np.ones(len(first), dtype=bool)
+    for n in range(2, likelihood.shape[1] + 1):
+        share, fitted = fit(np.where(growing[:, None], (rank < n) / n, chosen))
         fitted -= penalty * (n - 1) * np.log(size + 1)
-        better = np.ones(len(first), dtype=bool) if chosen is None else fitted > score
-        if not better.any():
+        growing &= fitted > score
+        chosen, score = np.where(growing[:, None], share, chosen), np.where(growing, fitted, score)
+        if not growing.any():
             break
-        chosen = share if chosen is None else np.where(better[:, None], share, chosen)
-        score = fitted if score is None else np.where(better, fitted, score)
     return chosen
 
 

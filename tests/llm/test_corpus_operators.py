@@ -164,6 +164,23 @@ def test_languages_and_mixtures(spark):
     assert found[2].languages == ["en", "fr"] and 0.5 < found[2].share < 0.75 and found[3].share == 0
 
 
+def test_language_shares_settle_for_each_text_by_itself():
+    rng = np.random.default_rng(7)
+    sizes = rng.integers(1, 400, 40)
+    likelihood = rng.normal(0, 1.5, (sizes.sum(), 3))
+    likelihood[:, 2] = likelihood[:, 1] + rng.normal(0, 0.2, len(likelihood))  # two languages that are hard to tell apart
+    first = np.cumsum(sizes) - sizes
+    together = languages.mixtures(likelihood, first, penalty=0.5)
+    for i, (a, n) in enumerate(zip(first, sizes)):
+        own = likelihood[a : a + n]
+        assert np.allclose(languages.mixtures(own, np.zeros(1, int), penalty=0.5)[0], together[i])
+        chosen = together[i] > 0
+        share, words = chosen / chosen.sum(), np.exp(own)
+        for _ in range(20_000):
+            share = share * (words / (words @ share)[:, None]).mean(axis=0)
+        assert np.log(words @ share).sum() - np.log(words @ together[i]).sum() < 0.1
+
+
 def test_token_counts_equal_the_tokenizer(docs):
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
