@@ -20,29 +20,42 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Unicode white space. Byte-level tokenizers always split between another character and one of these.
+#: Unicode white space, and ASCII marks but the apostrophe, which can start a contraction.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PARTS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+MARKS = r"!-&(-/:-@\[-`{-~"
+#: Parts that a byte-level tokenizer never joins: it splits before white space, and where letters or digits meet marks.
+PARTS = re.compile(
+    f"[{SPACE}]*[A-Za-z0-9]+(?=[{MARKS}'{SPACE}]|$)|[{SPACE}]*[{MARKS}]+(?=[A-Za-z0-9{SPACE}]|$)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
+)
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 #: Parts whose IDs a task remembers before it starts afresh; bounds its memory.
 REMEMBERED = 1_000_000
 #: IDs packed or unpacked at a time; a multiple of eight, so that each step fills whole bytes.
 STEP = 1 << 16
+#: Widths at which packed IDs are plain integers.
+WHOLE = {8: "<u1", 16: "<u2", 32: "<u4"}
+#: Stands for a missing document ID where IDs are compared.
+NO_ID = -(2**63)
 BLOCK = "slice int, start long, n_ids long, bits int, doc_ids array<long>, n_tokens array<long>, packed binary"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """IDs one after the other, ``bits`` bits each, lowest bit first."""
+    if bits in WHOLE:
+        return ids.astype(WHOLE[bits]).tobytes()
     steps = (np.unpackbits(ids[i : i + STEP].astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little") for i in range(0, len(ids), STEP))
     return b"".join(np.packbits(x, bitorder="little").tobytes() for x in steps)
 
 
 def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     """``count`` IDs from number ``first`` on; touches no other bytes."""
+    if bits in WHOLE:
+        return np.frombuffer(packed, WHOLE[bits], count, first * bits // 8).astype(np.uint32)
     data, out = np.frombuffer(packed, np.uint8), np.empty(count, np.uint32)
     for i in range(0, count, STEP):
         n, at = min(STEP, count - i), (first + i) * bits
@@ -54,30 +67,31 @@ def unpack(packed: bytes, bits: int, first: int, count: int) -> np.ndarray:
     return out
 
 
-class Encoder:
-    """Encodes texts part by part and remembers the parts, which repeat a lot."""
+class Encoder(dict):
+    """The IDs of each part of a text, encoded when first met: parts repeat a lot."""
 
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
         setup = json.loads(definition)
         self.by_part = not setup["normalizer"] and BYTE_LEVEL.items() <= (setup["pre_tokenizer"] or {}).items()
         self.dtype = np.min_scalar_type(self.tokenizer.get_vocab_size() - 1)
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, part: str) -> bytes:
+        out = self[part] = self.encode(part)
+        return out
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def ids(self, text: str) -> bytes:
         """A text's IDs in the narrowest integer type that holds the vocabulary."""
         if not self.by_part:
-            return self._encode(text)
-        parts = PARTS.findall(text)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for part in set(parts).difference(self.known):
-            self.known[part] = self._encode(part)
-        return b"".join(map(self.known.__getitem__, parts))
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+            return self.encode(text)
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, PARTS.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -101,11 +115,22 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
     dtype, bits = own.dtype, max(1, int(max(own.tokenizer.get_vocab_size() - 1, end_id)).bit_length())
     end = np.array([end_id], dtype).tobytes()
 
+    spark = docs.sparkSession
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = [i / slices for i in range(1, slices)]
+    order = F.coalesce("doc_id", F.lit(NO_ID))
+    bounds = np.array((cuts and docs.agg(F.percentile_approx(order, cuts, 20 * slices + 10_000)).first()[0]) or [], np.int64)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(definition).ids
         for batch in batches:
-            found = pa.array([ids(text.as_py() or "") + end for text in batch.column("text")], pa.binary())
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": found})
+            found = [ids(text.as_py() or "") + end for text in batch.column("text")]
+            # an ID so frequent that it makes up several bounds may go to any slice between them
+            doc_id = pc.fill_null(batch.column("doc_id"), NO_ID).to_numpy(zero_copy_only=False)
+            low, high = (np.searchsorted(bounds, doc_id, side) for side in ("left", "right"))
+            number = low + np.array([zlib.crc32(x) for x in found], np.int64) % (high - low + 1)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "slice": number.astype(np.int32), "ids": pa.array(found, pa.binary())})
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, start, number = [], 0, 0, 0
@@ -127,11 +152,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
         if held:
             yield block()
 
-    spark = docs.sparkSession
-    encoded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary").checkpoint()
-    order = ["doc_id", F.xxhash64("ids")]  # the hash cuts rows that share an ID
-    in_order = encoded.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
-    in_order.withColumn("slice", F.spark_partition_id()).mapInArrow(to_blocks, BLOCK).write.parquet(f"{path}/blocks")
+    encoded = docs.mapInArrow(encode, "doc_id long, slice int, ids binary")
+    encoded.repartitionById(slices, "slice").sortWithinPartitions("doc_id").mapInArrow(to_blocks, BLOCK).write.parquet(f"{path}/blocks")
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # one row per slice
     sizes = _blocks(spark, path).groupBy("slice").agg(F.sum("n_ids").alias("n_ids"))
     sizes.select("slice", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("first_id")).write.parquet(f"{path}/slices")

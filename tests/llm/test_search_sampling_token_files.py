@@ -94,6 +94,17 @@ def test_packed_ids_round_trip():
             assert (token_files.unpack(packed, bits, first, count) == ids[first : first + count]).all()
 
 
+def test_encoding_by_parts_equals_encoding_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    assert encoder.by_part
+    rng = np.random.default_rng(3)
+    pieces = [*" \n\t.,'-!9aZ", "  ", "'s", "'ll", "ï", "東", "…", "²", "٣", "\x1c", "\x85", "\u2003", "\x00", "the", " can", "́", "🙂", "_", "<|endoftext|>"]
+    for _ in range(4000):
+        text = "".join(rng.choice(pieces, rng.integers(1, 12)))
+        assert encoder.ids(text) == encoder.encode(text), repr(text)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, name):
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], name), new_work_dir(spark, "tokens")
