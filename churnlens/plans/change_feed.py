@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import activity, approximate, changes, deltas, modeling
+from churnlens.operators import accounts, activity, approximate, changes, deltas, modeling
 from churnlens.plans import incremental, jobs
 from churnlens.plans.customer_file import extract, staged, work_store
 from churnlens.sources import feed
@@ -87,6 +87,12 @@ def active_returning_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.active_and_returning(days, activity.calendar_ranges(days))
 
 
+def linked_account_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linked customer IDs of the customer file and the change feed."""
+    both = [table.select("CustomerID", "Email") for table in (extract(spark, base_dir), updates(spark, base_dir))]
+    return accounts.linked_account_groups(both[0].unionByName(both[1]))
+
+
 # -- delta files -----------------------------------------------------------
 
 
