@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import benchmark_overlap as overlap
 from churnlens.llm import digest_index, importance_sampling, languages, license_scan, line_alignment, ranked_search, repeated_passages, sampled_segmentations, similar_documents, token_counts, token_files, url_rules
-from churnlens.llm.license_notices import NOTICES
+from churnlens.llm.license_notices import license_wordings
 from churnlens.llm.vocabulary import default_model, read_vocabulary
 from churnlens.sources import new_work_dir
 
@@ -92,7 +92,7 @@ def aligned_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices that documents carry, with how much of the known wording is there."""
-    return license_scan.scan_licenses(_table(spark, base_dir, "documents"), spark.createDataFrame(NOTICES, "license string, text string"))
+    return license_scan.scan_licenses(_table(spark, base_dir, "documents"), spark.createDataFrame(license_wordings(), "license string, text string"))
 
 
 def documents_like_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from churnlens.llm import benchmark_overlap, digest_index, languages, license_scan, line_alignment
 from churnlens.llm import repeated_passages, sampled_segmentations, similar_documents, token_counts, url_rules
-from churnlens.llm.license_notices import NOTICES
+from churnlens.llm.license_notices import license_wordings
 from churnlens.llm.sketches import pack, unpack
 from churnlens.llm.vocabulary import default_model, read_vocabulary
 from churnlens.sources import new_work_dir
@@ -101,6 +101,31 @@ def test_benchmark_overlap_counts_covered_words_and_short_items(spark, docs):
     assert {r.n_hit for r in empty} == {0}
 
 
+@pytest.mark.parametrize("limit", [64 << 20, 0])
+def test_benchmark_overlap_equals_brute_force(spark, limit):
+    """With and without broadcasts, on made-up texts of few words, a text of 1 MB and repeated rows."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice(WORDS[:6], n)) for n in (0, 1, 2, 5, 12, 13, 14, 40, 300)] + [" ".join(rng.choice(WORDS, 220_000))]
+    items = [" ".join(texts[8].split()[50:70]), " ".join(texts[9].split()[-15:]), "w1 w2", "W3 w3 w3", " ".join(texts[7].split()[:13])]
+    docs = spark.createDataFrame([*enumerate(texts), (8, texts[8]), (50, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(str(i), t) for i, t in enumerate(items)], "item_id string, text string")
+    wanted = {}
+    for i, t in enumerate(items):
+        words = t.lower().split()
+        for a in range(max(1, len(words) - 12)):
+            wanted.setdefault(tuple(words[a : a + 13]), set()).add(str(i))
+    found = benchmark_overlap.benchmark_overlap(docs, benchmark, broadcast_bytes=limit).collect()
+    assert len(found) == len(texts) + 1
+    for r in found:
+        words, hit, held = (texts[r.doc_id] if r.doc_id < 50 else "").split(), set(), set()
+        for n in {len(w) for w in wanted}:
+            for a in range(len(words) - n + 1):
+                if tuple(words[a : a + n]) in wanted:
+                    hit |= set(range(a, a + n))
+                    held |= wanted[tuple(words[a : a + n])]
+        assert (r.n_words, r.n_hit, r.items) == (len(words), len(hit), sorted(held))
+
+
 def test_longest_url_rule_wins_for_subdomains(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("a.com", "/x", "allow")], "host string, path string, verdict string")
     urls = ["http://B.A.com/xyz?q", "http://a.com/y", "http://aa.com", None, "a.com/x", "http://ba.com/x#f", "http://B.A.com/xyz?q"]
@@ -146,13 +171,39 @@ def test_repeated_lines_are_aligned_by_occurrence():
     assert line_alignment.patience_matches([9, 1, 2, 8], [7, 1, 2, 6, 1, 2, 5]) == [(1, 1), (2, 2)]
 
 
-def test_notices_are_found_inside_text(spark, docs):
-    texts = [f"some words before {text} and some more after it" for _, text in NOTICES] + [None, "licensed"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    templates = spark.createDataFrame(NOTICES, "license string, text string")
-    found = {(r.doc_id, r.license): r.containment for r in license_scan.scan_licenses(rows, templates).collect()}
-    assert found == {(i, name): 1.0 for i, (name, _) in enumerate(NOTICES)}
-    assert license_scan.scan_licenses(docs, templates).count() == 0
+def test_license_wordings_and_versions_are_told_apart(spark, docs):
+    templates = spark.createDataFrame(license_wordings(), "license string, text string")
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        "Code is licensed under the MIT License.": ["MIT"],
+        "It is distributed under the 3-clause BSD license": ["BSD-3-Clause"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under the GNU General Public License": ["GPL"],
+        gnu.format("General Public License", 2): ["GPL-2.0"],
+        gnu.format("General Public License", 3): ["GPL-3.0"],
+        gnu.format("Lesser General Public License", 3): ["LGPL-3.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "Licensed under the Apache License, Version 2.0. Docs are licensed under the MIT license.": ["Apache-2.0", "MIT"],
+        "The GNU General Public License version 2 came out in 1991, and the MIT License is older.": [],
+        "licensed": [],
+    }
+    rows = [(i, "some words before\n" * 5 + text + " and more after it" * 9) for i, text in enumerate(texts)] + [(None, None), (99, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for limit in (64 << 20, 0):  # templates sent to the texts, and joined on shingles
+        found = license_scan.scan_licenses(documents, templates, broadcast_bytes=limit).collect()
+        names = {i: sorted(r.license for r in found if r.doc_id == i) for i, _ in rows if i is not None}
+        assert {text: names[i] for i, text in enumerate(texts)} == texts and names[99] == []
+        assert {r.at_word for r in found if r.doc_id == 0} == {17}
+    assert license_scan.scan_licenses(docs, templates).count() == license_scan.scan_licenses(docs.limit(0), templates).count() == 0
+
+
+def test_each_known_wording_is_found(spark):
+    wordings = license_wordings()
+    rows = spark.createDataFrame([(i, f"some words before {text} and some more after it") for i, (_, text) in enumerate(wordings)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.scan_licenses(rows, spark.createDataFrame(wordings, "license string, text string")).collect()}
+    assert {(i, name) for i, (name, _) in enumerate(wordings)} <= found
 
 
 def test_languages_and_mixtures(spark):
