@@ -108,7 +108,10 @@ NOTICES = [
         "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"
         " for any damages arising from the use of this software.",
     ),
-    ("CC0-1.0", "CC0 1.0 Universal Statement of Purpose"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions"),
+    ("CC0-1.0", "CC0 1.0 Universal CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM AND DOES NOT PROVIDE LEGAL SERVICES"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
     ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
