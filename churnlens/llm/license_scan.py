@@ -42,7 +42,7 @@ def _banded_templates(templates: DataFrame, size: int, bands: int) -> DataFrame:
 
 def _matches(docs: DataFrame, templates: DataFrame, size: int, bands: int, percent: int, whole_below: int, broadcast_bytes: int) -> DataFrame:
     """Verified matches: the share and number of the template's shingles, and the words ``start`` to ``end`` that hold them."""
-    first = _banded_templates(templates, size, bands).checkpoint()
+    first = _banded_templates(templates, size, bands)
     length, at = F.size("wanted"), F.col("at")
     stride = F.ceil(length / 4).cast("int")
     found = (

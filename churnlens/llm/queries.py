@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,7 +93,8 @@ def aligned_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """License notices that documents carry, with how much of the known wording is there."""
-    return license_scan.scan_licenses(_table(spark, base_dir, "documents"), spark.createDataFrame(license_wordings(), "license string, text string"))
+    wordings = F.from_json(F.lit(json.dumps([{"license": name, "text": text} for name, text in license_wordings()])), "array<struct<license string, text string>>")
+    return license_scan.scan_licenses(_table(spark, base_dir, "documents"), spark.range(1).select(F.inline(wordings)))
 
 
 def documents_like_items(spark: SparkSession, base_dir: str) -> DataFrame:
