@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import accounts, activity, approximate, changes, deltas, modeling
+from churnlens.operators import accounts, activity, approximate, changes, deltas, modeling, revenue_bridge
 from churnlens.plans import incremental, jobs
 from churnlens.plans.customer_file import extract, staged, work_store
 from churnlens.sources import feed
@@ -155,6 +155,13 @@ def month_end_churn_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def monthly_revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What moved monthly revenue in each month of the change feed's first half-year."""
+    return revenue_bridge.monthly_revenue_bridge(
+        staged(spark, base_dir), updates(spark, base_dir), SNAPSHOT_FIRST_MONTH_END, SNAPSHOT_LAST_MONTH_END
+    )
+
+
 def delta_feed_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the delta feed, then copy it by a stream that starts after file 3 and goes on from its checkpoint."""
     work = new_work_dir(spark, "feed")

@@ -451,15 +451,17 @@ SELECT change_type, COUNT(DISTINCT CustomerID) AS customers FROM typed GROUP BY
 
 MERGED_STATE_REPORTS_SQL = _with(STAGED_CTE, FILE_CHECKS_CTE, HISTORY_CTE, _state("hist")) + _stacked("state")
 
-_ALL_CHANGES = f"""allc AS (SELECT seq_no, file_name, changed_at, {_CLEAN_RECORD} FROM customer_updates)"""
+def _all_changes(condition: str = "TRUE") -> str:
+    """Cleaned changes of all files, each in the copy of its smallest file name."""
+    one_copy = "SELECT DISTINCT ON (seq_no) * FROM customer_updates ORDER BY seq_no, file_name"
+    return f"allc AS (SELECT seq_no, file_name, changed_at, {_CLEAN_RECORD} FROM ({one_copy}) WHERE {condition})"
+
 
 STATE_BEFORE_APRIL_SQL = _with(
-    STAGED_CTE,
-    _ALL_CHANGES.replace("FROM customer_updates", "FROM customer_updates WHERE changed_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'"),
-    _state("allc"),
+    STAGED_CTE, _all_changes("changed_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'"), _state("allc")
 ) + "SELECT * FROM state"
 
-MONTH_END_CHURN_COUNTS_SQL = _with(STAGED_CTE, _ALL_CHANGES) + """
+MONTH_END_CHURN_COUNTS_SQL = _with(STAGED_CTE, _all_changes()) + """
 , ends AS (SELECT CAST(d AS DATE) AS month_end,
                   CAST(d AS TIMESTAMP) + INTERVAL 1 DAY AS cutoff
            FROM (SELECT unnest([DATE '2026-01-31', DATE '2026-02-28', DATE '2026-03-31',
@@ -478,6 +480,31 @@ rows AS (
     SELECT 1 FROM latest l WHERE l.month_end = e.month_end AND l.CustomerID = x.CustomerID))
 SELECT month_end, Churn, COUNT(*) AS customers FROM rows GROUP BY month_end, Churn"""
 
+REVENUE_MOVES_BY_MONTH_SQL = _with(STAGED_CTE, _all_changes()) + f"""
+, ends AS (SELECT unnest(range(0, 7)) AS k),
+latest AS (
+  SELECT DISTINCT ON (k, CustomerID) k, CustomerID, Churn, MonthlyCharges
+  FROM ends JOIN allc ON k > 0 AND timezone('UTC', changed_at) < DATE '2026-01-01' + to_months(CAST(k AS INTEGER))
+  WHERE CustomerID <> sha256('Unknown') ORDER BY k, CustomerID, changed_at DESC, seq_no DESC),
+ex AS (SELECT DISTINCT CustomerID, {_STATE_RECORD} FROM staged),
+rows AS (
+  SELECT * FROM latest
+  UNION ALL
+  SELECT k, CustomerID, Churn, MonthlyCharges FROM ends JOIN ex x ON NOT EXISTS (
+    SELECT 1 FROM latest l WHERE l.k = ends.k AND l.CustomerID = x.CustomerID)),
+charges AS (SELECT *, {_dbl('MonthlyCharges')} AS charge, Churn IS DISTINCT FROM 'Yes' AS is_active FROM rows),
+c AS (SELECT k, CustomerID, COUNT(*) FILTER (is_active) AS active, COUNT(*) FILTER (is_active AND charge IS NULL) AS no_charge,
+             COALESCE(SUM(charge) FILTER (is_active), 0) AS charge FROM charges GROUP BY ALL),
+moves AS (
+  SELECT b.k, COALESCE(a.charge, 0) AS before, b.charge AS after, b.charge - COALESCE(a.charge, 0) AS diff,
+         CASE WHEN b.no_charge > 0 OR a.no_charge > 0 THEN 'unreadable' WHEN a.k IS NULL THEN 'new' WHEN b.active = 0 THEN 'churned'
+              WHEN a.active = 0 THEN 'won_back' WHEN b.charge > a.charge THEN 'raised' ELSE 'lowered' END AS reason
+  FROM c b LEFT JOIN c a ON a.CustomerID = b.CustomerID AND a.k = b.k - 1 WHERE b.k > 0)
+SELECT last_day(CAST(DATE '2026-01-01' + to_months(CAST(k - 1 AS INTEGER)) AS DATE)) AS month_end, SUM(before) AS opening,
+       """ + ", ".join(f"COALESCE(SUM(diff) FILTER (reason = '{r}'), 0) AS {r}" for r in ["new", "churned", "won_back", "raised", "lowered", "unreadable"]) + """,
+       SUM(after) AS closing
+FROM moves GROUP BY k"""
+
 HEAVY_UPDATERS_SQL = f"""
 SELECT sha256(CustomerID) AS CustomerID, COUNT(*) AS lines FROM customer_updates
 WHERE NOT {_missing('CustomerID')} GROUP BY CustomerID
@@ -626,6 +653,7 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_refresh_with_deltas": MERGED_STATE_REPORTS_SQL,
     "customer_state_as_of": STATE_BEFORE_APRIL_SQL,
     "month_end_churn_snapshot": MONTH_END_CHURN_COUNTS_SQL,
+    "monthly_revenue_bridge": REVENUE_MOVES_BY_MONTH_SQL,
     "approx_heavy_updaters": HEAVY_UPDATERS_SQL,
     "delta_feed_resume": FEED_AFTER_THIRD_FILE_SQL,
     "silent_customers_stream": SILENCES_SQL,
