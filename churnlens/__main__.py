@@ -2,6 +2,8 @@
 
     python -m churnlens full-refresh --input <customer csv> --store <staging folder>
     python -m churnlens daily-refresh --updates <lines> --manifest <manifest> --store <staging folder>
+    python -m churnlens withdraw-file --file <name> --updates <lines> --manifest <manifest> --store <staging folder>
+    python -m churnlens purge-departed --store <staging folder>
     python -m churnlens stream-ingest --landing <folder> --history <folder> --checkpoint <folder>
 
 On a cluster, ship the package with ``--py-files`` and submit this file:
@@ -21,7 +23,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.plans import incremental, jobs
+from churnlens.plans import incremental, jobs, removals
 from churnlens.schema import DELTA_LINE_SCHEMA, MANIFEST_SCHEMA
 from churnlens.sources import ParquetStore, read_csv, read_customer_csv
 from churnlens.streaming import read_delta_stream, run_to_completion, start_delta_ingest
@@ -55,6 +57,17 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--store", required=True)
     daily.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
+    withdraw = sub.add_parser("withdraw-file", help="take back a loaded delta file, as if it had never been delivered")
+    withdraw.add_argument("--file", required=True, help="its name in the manifest")
+    withdraw.add_argument("--updates", required=True)
+    withdraw.add_argument("--manifest", required=True)
+    withdraw.add_argument("--store", required=True)
+    withdraw.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+
+    purge = sub.add_parser("purge-departed", help="erase customers who left and keep them from coming back")
+    purge.add_argument("--store", required=True)
+    purge.add_argument("--inactive-days", type=int, default=90)
+
     stream = sub.add_parser("stream-ingest", help="ingest delta files as they land, each change once")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--history", required=True)
@@ -76,6 +89,12 @@ def main(argv: list[str] | None = None) -> int:
         updates = _read(spark, args.updates, args.format, DELTA_LINE_SCHEMA)
         manifest = _read(spark, args.manifest, args.format, MANIFEST_SCHEMA)
         incremental.daily_refresh_with_deltas(spark, updates, manifest, ParquetStore(args.store))
+    elif args.command == "withdraw-file":
+        updates = _read(spark, args.updates, args.format, DELTA_LINE_SCHEMA)
+        manifest = _read(spark, args.manifest, args.format, MANIFEST_SCHEMA)
+        removals.withdraw_delta_file(spark, updates, manifest, ParquetStore(args.store), args.file)
+    elif args.command == "purge-departed":
+        removals.purge_departed_customers(spark, ParquetStore(args.store), args.inactive_days)
     elif args.command == "stream-ingest":
         lines = read_delta_stream(spark, args.landing, fmt=args.format)
         trigger = {"processingTime": "1 minute"} if args.continuous else None

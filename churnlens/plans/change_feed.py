@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.operators import accounts, activity, approximate, changes, deltas, modeling, revenue_bridge
-from churnlens.plans import incremental, jobs
+from churnlens.plans import incremental, jobs, removals
 from churnlens.plans.customer_file import extract, staged, work_store
 from churnlens.sources import feed
 from churnlens.sources.files import read_table
@@ -122,13 +123,13 @@ def _merged_store(spark: SparkSession, base_dir: str):
 def upsert_customer_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage the extract, load accepted delta files, merge them; return the state table."""
     store = _merged_store(spark, base_dir)
-    return store.read(spark, incremental.STATE_TABLE)
+    return incremental.read_state(spark, store)
 
 
 def staging_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _merged_store(spark, base_dir)
     return deltas.staging_change_summary(
-        store.read(spark, jobs.STAGING_TABLE), store.read(spark, incremental.STATE_TABLE)
+        store.read(spark, jobs.STAGING_TABLE), incremental.read_state(spark, store)
     )
 
 
@@ -138,6 +139,21 @@ def daily_refresh_with_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.daily_refresh_with_deltas(spark, updates(spark, base_dir), manifest(spark, base_dir), store)
 
 
+def withdraw_delta_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load and merge all delta files, then take back the largest accepted one; return whose record changed."""
+    store = _merged_store(spark, base_dir)
+    accepted = store.read(spark, incremental.FILE_STATUS_TABLE).filter(F.col("status") == deltas.OK)
+    largest = accepted.orderBy(F.desc("actual_rows"), "file_name").first()
+    # Without an accepted file there is none to take back; no file has an empty name.
+    name = largest.file_name if largest else ""
+    return removals.withdraw_delta_file(spark, updates(spark, base_dir), manifest(spark, base_dir), store, name)
+
+
+def purge_departed_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load and merge all delta files, then erase customers who left at least 90 days ago; return them."""
+    return removals.purge_departed_customers(spark, _merged_store(spark, base_dir))
+
+
 def report_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The churn report of every past daily run, written as a table with one partition a run."""
     store = work_store(spark, "report-history")

@@ -25,6 +25,8 @@ from churnlens.schema import REQUIRED_COLUMNS, require_columns
 log = logging.getLogger(__name__)
 
 STAGING_TABLE = "customer_churn_stage"
+# Digests of customers whose records were erased; no load brings them back.
+ERASED_TABLE = "erased_customers"
 
 
 class EmptyInputWarning(UserWarning):
@@ -42,6 +44,14 @@ def read_complete(spark: SparkSession, store, table: str) -> DataFrame:
     return store.read(spark, table)
 
 
+def without_erased(spark: SparkSession, store, rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``CustomerID`` digests) but those of erased customers."""
+    if not store.exists(spark, ERASED_TABLE):
+        return rows
+    erased = store.read(spark, ERASED_TABLE).select("CustomerID")
+    return rows.join(erased, "CustomerID", "left_anti").select(rows.columns)
+
+
 @dataclass(frozen=True)
 class IngestResult:
     rows_read: int
@@ -50,7 +60,7 @@ class IngestResult:
 
 
 def ingest(raw: DataFrame, store, table: str = STAGING_TABLE) -> IngestResult:
-    """Replace the staging table with the cleaned form of every raw line.
+    """Replace the staging table with the cleaned form of every raw line, but those of erased customers.
 
     ``raw`` holds the customer file's lines as text. Raises ``ValueError`` when
     ``CustomerID`` or ``Age`` is missing. With no lines nothing is written, the
@@ -62,7 +72,7 @@ def ingest(raw: DataFrame, store, table: str = STAGING_TABLE) -> IngestResult:
         return IngestResult(0, 0, False)
     read_obs, loaded_obs = Observation("rows_read"), Observation("rows_loaded")
     counted = raw.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    staged = clean_customer_lines(counted).observe(loaded_obs, F.count(F.lit(1)).alias("n"))
+    staged = without_erased(raw.sparkSession, store, clean_customer_lines(counted)).observe(loaded_obs, F.count(F.lit(1)).alias("n"))
     store.write(staged, table)
     result = IngestResult(int(read_obs.get["n"]), int(loaded_obs.get["n"]), True)
     log.info("staged %d of %d customer lines into %s", result.rows_loaded, result.rows_read, table)
@@ -87,8 +97,12 @@ def publish_reports(spark: SparkSession, store, staging_table: str = STAGING_TAB
     failure part-way leaves some tables old and some new, and rerunning the
     job repairs that.
     """
-    staged = read_complete(spark, store, staging_table)
-    stacked = compute_reports(staged)
+    return replace_reports(spark, store, read_complete(spark, store, staging_table))
+
+
+def replace_reports(spark: SparkSession, store, rows: DataFrame) -> DataFrame:
+    """Replace the six report tables by reports of ``rows``; return them stacked."""
+    stacked = compute_reports(rows)
     for name, table in split_reports(stacked).items():
         store.write(table, name)
     return read_reports(spark, store)

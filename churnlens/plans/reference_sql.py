@@ -451,6 +451,37 @@ SELECT change_type, COUNT(DISTINCT CustomerID) AS customers FROM typed GROUP BY
 
 MERGED_STATE_REPORTS_SQL = _with(STAGED_CTE, FILE_CHECKS_CTE, HISTORY_CTE, _state("hist")) + _stacked("state")
 
+
+def _applied(name: str, changes: str) -> str:
+    """The change that stands for each customer."""
+    return f"""{name} AS (SELECT DISTINCT ON (CustomerID) CustomerID, seq_no, file_name FROM {changes}
+  WHERE CustomerID <> sha256('Unknown') ORDER BY CustomerID, changed_at DESC, seq_no DESC)"""
+
+
+RECORDS_CHANGED_BY_WITHDRAWAL_SQL = _with(
+    STAGED_CTE,
+    FILE_CHECKS_CTE,
+    HISTORY_CTE,
+    "gone AS (SELECT file_name FROM checks WHERE status = 'ok' ORDER BY actual_rows DESC, file_name LIMIT 1)",
+    HISTORY_CTE.replace("hist AS", "rest AS", 1).replace("c.status = 'ok'", "c.status = 'ok' AND c.file_name NOT IN (FROM gone)"),
+    _applied("old", "hist"),
+    _applied("new", "rest"),
+) + """
+SELECT CustomerID, old.seq_no AS old_seq_no, old.file_name AS old_file, new.seq_no AS new_seq_no, new.file_name AS new_file,
+       CASE WHEN new.seq_no IS NOT NULL THEN 'change'
+            WHEN CustomerID IN (SELECT CustomerID FROM staged) THEN 'extract' ELSE 'nothing' END AS restored_from
+FROM old FULL JOIN new USING (CustomerID)
+WHERE old.seq_no IS DISTINCT FROM new.seq_no OR old.file_name IS DISTINCT FROM new.file_name"""
+
+DEPARTED_CUSTOMERS_SQL = _with(STAGED_CTE, FILE_CHECKS_CTE, HISTORY_CTE, _state("hist")) + """
+, changes AS (SELECT CustomerID, MAX(changed_at) AS last_change, COUNT(*) AS history_rows FROM hist GROUP BY CustomerID),
+customers AS (SELECT CustomerID, COUNT(*) AS staging_rows, bool_and(coalesce(Churn, '') = 'Yes') AS departed
+              FROM state WHERE CustomerID <> sha256('Unknown') GROUP BY CustomerID)
+SELECT CustomerID, last_change, staging_rows, coalesce(history_rows, 0) AS history_rows
+FROM customers LEFT JOIN changes USING (CustomerID)
+WHERE departed AND (last_change IS NULL OR last_change < (SELECT MAX(changed_at) FROM hist) - INTERVAL 2160 HOURS)"""
+
+
 def _all_changes(condition: str = "TRUE") -> str:
     """Cleaned changes of all files, each in the copy of its smallest file name."""
     one_copy = "SELECT DISTINCT ON (seq_no) * FROM customer_updates ORDER BY seq_no, file_name"
@@ -649,6 +680,8 @@ REFERENCE_SQL: dict[str, str] = {
     "empty_delta_files": ANNOUNCED_EMPTY_FILES_SQL,
     "ingest_delta_files": ACCEPTED_CHANGE_HISTORY_SQL,
     "upsert_customer_state": MERGED_STATE_SQL,
+    "withdraw_delta_file": RECORDS_CHANGED_BY_WITHDRAWAL_SQL,
+    "purge_departed_customers": DEPARTED_CUSTOMERS_SQL,
     "staging_change_summary": CHANGE_TYPE_COUNTS_SQL,
     "daily_refresh_with_deltas": MERGED_STATE_REPORTS_SQL,
     "customer_state_as_of": STATE_BEFORE_APRIL_SQL,
