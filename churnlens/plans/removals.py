@@ -72,7 +72,7 @@ def withdraw_delta_file(spark: SparkSession, updates: DataFrame, manifest: DataF
         spark, store, touched, lambda rows: rows.join(touched, "CustomerID", "left_anti").select(rows.columns).unionByName(restored)
     )
     if not removed.isEmpty():
-        store.write(copies, HISTORY_TABLE, mode="append", partition_by=["file_name"])
+        incremental.append_history(store, copies)
         incremental.replace_partitions(store, HISTORY_TABLE, "file_name", note, history.limit(0))
     replace_reports(spark, store, incremental.read_state(spark, store))
     return report
