@@ -51,3 +51,16 @@ def test_history_has_one_data_file_for_a_small_delivery(spark, uncoalesced, feed
     incremental.load_delta_files(spark, *feed, store)
     assert incremental.read_history(spark, store).count() == LINES
     assert len(data_files(store, incremental.HISTORY_TABLE)) == FILES
+
+
+def test_change_summary_reads_each_table_once(spark, scratch):
+    columns = len(CUSTOMER_TEXT_SCHEMA)
+    rows = [(c, age, *[None] * (columns - 2)) for c, age in [("a", "1"), ("a", "2"), ("b", "1"), ("c", "1"), ("c", "1"), (None, "1")]]
+    clean_customer_lines(spark.createDataFrame(rows, CUSTOMER_TEXT_SCHEMA)).write.parquet(f"{scratch}/staged")
+    staged = spark.read.parquet(f"{scratch}/staged")
+    changed = [(1, "f", dt.datetime(2026, 1, 1), c, age, *[None] * (len(RECORD_COLUMNS) - 2)) for c, age in [("a", "2"), ("b", "3"), ("d", "1")]]
+    changes = clean_customer_lines(spark.createDataFrame(changed, DELTA_LINE_SCHEMA))
+    deltas.upsert_customer_state(staged, changes).write.parquet(f"{scratch}/state")
+    summary = deltas.staging_change_summary(staged, spark.read.parquet(f"{scratch}/state"))
+    assert {r.change_type: r.customers for r in summary.collect()} == {"refreshed": 1, "changed": 1, "new": 1, "untouched": 1}
+    assert plan_text(summary).split("Initial Plan")[0].count("FileScan parquet") == 2
