@@ -53,6 +53,13 @@ def test_history_has_one_data_file_for_a_small_delivery(spark, uncoalesced, feed
     assert len(data_files(store, incremental.HISTORY_TABLE)) == FILES
 
 
+def test_lines_are_not_shuffled_to_find_accepted_files(spark, uncoalesced, feed):
+    updates, manifest = feed
+    changes = deltas.accepted_changes(updates, manifest)
+    assert changes.count() == LINES
+    assert plan_text(changes).count("BroadcastHashJoin") == 2
+
+
 def test_change_summary_reads_each_table_once(spark, scratch):
     columns = len(CUSTOMER_TEXT_SCHEMA)
     rows = [(c, age, *[None] * (columns - 2)) for c, age in [("a", "1"), ("a", "2"), ("b", "1"), ("c", "1"), ("c", "1"), (None, "1")]]
