@@ -17,6 +17,7 @@ from churnlens.plans import incremental
 from churnlens.plans.incremental import HISTORY_TABLE, LOAD_LOG_TABLE, REJECTED_TABLE, WITHDRAWN_TABLE
 from churnlens.plans.jobs import ERASED_TABLE, STAGING_TABLE, read_complete, replace_reports, without_erased
 from churnlens.schema import CHURNED
+from churnlens.sources.workspace import saved
 
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
@@ -104,13 +105,13 @@ def purge_departed_customers(spark: SparkSession, store, inactive_days: int = 90
     erased = store.read(spark, ERASED_TABLE).select("CustomerID").distinct()
     files = history.join(erased, "CustomerID", "left_semi").select("file_name").distinct().checkpoint()
     if not files.isEmpty():
-        kept = without_erased(spark, store, history.join(files, "file_name", "left_semi").select(history.columns))
+        kept = without_erased(spark, store, history.join(F.broadcast(files), "file_name", "left_semi").select(history.columns))
         incremental.replace_partitions(store, HISTORY_TABLE, "file_name", files, kept)
     stored = state.join(erased, "CustomerID", "left_semi").select("CustomerID")
     incremental.rewrite_customers(spark, store, stored, lambda rows: without_erased(spark, store, rows))
     for table in filter(lambda name: store.exists(spark, name), (REJECTED_TABLE, STAGING_TABLE)):
         rows = store.read(spark, table)
         if not rows.join(erased, "CustomerID", "left_semi").isEmpty():
-            store.write(without_erased(spark, store, rows).checkpoint(), table)
+            store.write(saved(without_erased(spark, store, rows), "kept"), table)
     incremental.follow_staging(spark, store)
     return departed

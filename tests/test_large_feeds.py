@@ -60,6 +60,20 @@ def test_lines_are_not_shuffled_to_find_accepted_files(spark, uncoalesced, feed)
     assert plan_text(changes).count("BroadcastHashJoin") == 2
 
 
+def test_partitions_are_replaced_from_their_own_table_without_a_checkpoint(spark, feed, scratch):
+    store = ParquetStore(str(Path(scratch) / "store"))
+    incremental.load_delta_files(spark, *feed, store)
+    history = incremental.read_history(spark, store)
+    some = history.where("file_name in ('file0', 'file1')")
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.glob("rdd-*"))
+    incremental.replace_partitions(store, incremental.HISTORY_TABLE, "file_name", some, some.where("file_name = 'file0' and seq_no > 0"))
+    assert set(checkpoints.glob("rdd-*")) == before
+    left = {r.file_name: r["count"] for r in incremental.read_history(spark, store).groupBy("file_name").count().collect()}
+    each = LINES // FILES
+    assert left == {"file0": each - 1} | {f"file{k}": each for k in range(2, FILES)}
+
+
 def test_change_summary_reads_each_table_once(spark, scratch):
     columns = len(CUSTOMER_TEXT_SCHEMA)
     rows = [(c, age, *[None] * (columns - 2)) for c, age in [("a", "1"), ("a", "2"), ("b", "1"), ("c", "1"), ("c", "1"), (None, "1")]]
