@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.functions import clean_customer_lines
 from churnlens.operators import deltas
@@ -85,3 +86,31 @@ def test_change_summary_reads_each_table_once(spark, scratch):
     summary = deltas.staging_change_summary(staged, spark.read.parquet(f"{scratch}/state"))
     assert {r.change_type: r.customers for r in summary.collect()} == {"refreshed": 1, "changed": 1, "new": 1, "untouched": 1}
     assert plan_text(summary).split("Initial Plan")[0].count("FileScan parquet") == 2
+
+
+def test_single_changes_are_not_shuffled_to_find_copies(spark, uncoalesced):
+    lines = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b")], "seq_no long, file_name string")
+    single, copies = deltas.split_copies(lines)
+    assert sorted(r.seq_no for r in single.collect()) == [1, 3]
+    assert sorted((r.seq_no, r.file_name) for r in copies.collect()) == [(2, "a"), (2, "b")]
+    assert "Exchange hashpartitioning" not in plan_text(single)
+
+
+def test_long_lists_of_copies_are_joined_without_a_broadcast(spark, uncoalesced, monkeypatch):
+    monkeypatch.setattr(deltas, "_MAX_LISTED_CHANGES", 0)
+    lines = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b")], "seq_no long, file_name string")
+    single, copies = deltas.split_copies(lines)
+    assert [r.seq_no for r in single.collect()] == [1] and copies.count() == 2
+    assert "BroadcastHashJoin" not in plan_text(single)
+
+
+def test_copies_within_and_across_files_load_once(spark, uncoalesced, feed, scratch):
+    updates, manifest = feed
+    again = updates.where("seq_no < 12").withColumn("file_name", F.lit("later"))
+    late = spark.createDataFrame([("later", "crm", dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc), 12)], MANIFEST_SCHEMA)
+    store = ParquetStore(str(Path(scratch) / "store"))
+    both = updates.unionByName(again), manifest.unionByName(late)
+    incremental.load_delta_files(spark, *both, store)
+    history = incremental.read_history(spark, store)
+    assert sorted(map(str, history.collect())) == sorted(map(str, deltas.accepted_changes(*both).collect()))
+    assert history.where("file_name = 'later'").isEmpty()
