@@ -13,6 +13,7 @@ from churnlens.operators import deltas
 from churnlens.plans import incremental
 from churnlens.schema import CUSTOMER_TEXT_SCHEMA, DELTA_LINE_SCHEMA, MANIFEST_SCHEMA, RECORD_COLUMNS
 from churnlens.sources import ParquetStore
+from churnlens.streaming import read_delta_history
 
 FILES, LINES = 6, 240
 
@@ -104,6 +105,17 @@ def test_long_lists_of_copies_are_joined_without_a_broadcast(spark, uncoalesced,
     assert "BroadcastHashJoin" not in plan_text(single)
 
 
+def test_history_of_a_stream_groups_only_changes_of_several_batches(spark, uncoalesced, feed, scratch):
+    lines = clean_customer_lines(feed[0])
+    for batch, delivered, some in [(0, 2, "seq_no < 200"), (1, 1, "seq_no >= 190")]:
+        rows = lines.where(some).selectExpr(f"{delivered}L as _delivered", "*").withColumn("Churn", F.lit(str(batch)))
+        rows.write.parquet(f"{scratch}/history/batch={batch}")
+    history = read_delta_history(spark, f"{scratch}/history")
+    assert {r.seq_no: r.Churn for r in history.collect()} == {n: "0" if n < 190 else "1" for n in range(LINES)}
+    assert history.count() == LINES
+    assert plan_text(history).count("BroadcastHashJoin") >= 2
+
+
 def test_copies_within_and_across_files_load_once(spark, uncoalesced, feed, scratch):
     updates, manifest = feed
     again = updates.where("seq_no < 12").withColumn("file_name", F.lit("later"))
