@@ -126,3 +126,4 @@ def test_copies_within_and_across_files_load_once(spark, uncoalesced, feed, scra
     history = incremental.read_history(spark, store)
     assert sorted(map(str, history.collect())) == sorted(map(str, deltas.accepted_changes(*both).collect()))
     assert history.where("file_name = 'later'").isEmpty()
+    assert all(f.name.endswith(".zstd.parquet") for f in data_files(store, incremental.HISTORY_TABLE))
