@@ -135,3 +135,28 @@ def test_silences_are_reported_while_running_and_corrected_by_late_lines(spark,
         found = spark.read.parquet(f"{scratch}/out").collect()
         assert {(names[r.CustomerID], number(r.silent_since)): number(r.silent_until) for r in found} == expected
         assert len(found) == len(expected)
+
+
+def test_state_is_kept_on_disk_unless_the_session_or_checkpoint_says_otherwise(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+    def on_disk(name, seq_no):
+        spark.createDataFrame([change(seq_no, "a", 0, "1")], DELTA_LINE_SCHEMA).write.mode("append").parquet(f"{scratch}/{name}/land")
+        lines = read_delta_stream(spark, f"{scratch}/{name}/land")
+        query = start_daily_update_counts(lines, f"{scratch}/{name}/out", f"{scratch}/{name}/ck")
+        run_to_completion(query)
+        assert [(r.changes, r.customers) for r in spark.read.parquet(f"{scratch}/{name}/out").collect()] == [(seq_no, 1)]
+        operators = [o for p in query.recentProgress for o in p["stateOperators"]]
+        assert operators
+        return all("rocksdbGetCount" in o["customMetrics"] for o in operators)
+
+    assert spark.conf.get(setting, None) is None
+    assert on_disk("new", 1)
+    assert spark.conf.get(setting, None) is None
+    spark.conf.set(setting, in_memory)
+    try:
+        assert not on_disk("old", 1)
+    finally:
+        spark.conf.unset(setting)
+    assert not on_disk("old", 2)
